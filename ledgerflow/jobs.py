@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.normalize import MONEY, amount, date, key
+from ledgerflow.functions.normalize import (
+    amount,
+    amount_text,
+    clean_text,
+    client_address,
+    date,
+    date_text,
+    entity_address,
+    period_first_day,
+    period_last_day,
+    tax_id_without_prefix,
+)
+from ledgerflow.plans import analytics, versions
+from ledgerflow.plans.audit import audit_constraints as _audit
+from ledgerflow.plans.filing import filing_fragments
 from ledgerflow.plans.ledger import (
     LedgerPlan,
     closing_balances as _closing_balances,
@@ -19,8 +33,13 @@ from ledgerflow.plans.ledger import (
     period_rollforward,
     seed_balances as _seed_balances,
 )
-from ledgerflow.plans.staging import HEADER_DATES, staged_headers, staged_lines
+from ledgerflow.plans.reports import ReportPlan
+from ledgerflow.plans.staging import HEADER_DATES, staged_headers
 from ledgerflow.plans.validation import BatchChecks
+from ledgerflow.plans.load import load_batches, plan_for_store
+from ledgerflow.session import materialize, scratch_path
+from ledgerflow.sources import files
+from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
 
@@ -182,3 +201,259 @@ def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _plan(spark, folder).ledger().groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter("copies >= 2")
     )
+
+
+# ---- text built from the dictionaries ----------------------------------------------------
+
+
+def client_address_text(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).client_addresses.select(
+        "client_tax_id", client_address("city", "street").alias("address")
+    )
+
+
+def entity_address_text(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).firms.select(
+        "entity_id", entity_address("postcode", "town", "street", "house_no", "flat_no").alias("address")
+    )
+
+
+def normalize_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).firms.select("entity_id", "tax_id", tax_id_without_prefix("tax_id").alias("nip"))
+
+
+def sanitize_text(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).firms.select("entity_id", clean_text("name").alias("clean_name"))
+
+
+def format_line_values(spark: SparkSession, folder: str) -> DataFrame:
+    return _plan(spark, folder).ledger().select(
+        "batch_id", "row_no", amount_text("amount").alias("amount_text"), date_text("op_date").alias("date_text")
+    )
+
+
+def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    periods = inputs.stmt_headers.select("period").unionByName(inputs.filing_requests.select("period")).distinct()
+    return periods.select("period", period_first_day("period").alias("first_day"),
+                          period_last_day("period").alias("last_day"))
+
+
+# ---- balances --------------------------------------------------------------------------------
+
+
+def seed_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance rows with a zero row added for each company lacking one."""
+    inputs = Inputs(spark, folder)
+    return _seed_balances(inputs.firms, inputs.opening_balances)
+
+
+# ---- reports and filings ---------------------------------------------------------------------
+
+
+def _reports(spark: SparkSession, folder: str) -> ReportPlan:
+    inputs = Inputs(spark, folder)
+    return ReportPlan(LedgerPlan.from_inputs(inputs), inputs.filing_requests)
+
+
+def report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).report_headers()
+
+
+def report_details(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).report_details()
+
+
+def filing_header(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_header()
+
+
+def filing_entity(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_entity()
+
+
+def filing_account(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_account()
+
+
+def filing_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_balances()
+
+
+def filing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_rows()
+
+
+def filing_controls(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).filing_controls()
+
+
+def filing_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered XML fragments of every requested filing; concatenated per request they form the document."""
+    return filing_fragments(_reports(spark, folder))
+
+
+def classify_filing_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports(spark, folder).classify_requests()
+
+
+def resolve_report_versions(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return versions.resolve_report_versions(inputs.form_versions, inputs.filing_requests)
+
+
+def run_report_version(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return versions.run_report_version(inputs.filing_requests, inputs.form_versions)
+
+
+def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit(Inputs(spark, folder))
+
+
+# ---- analyses ----------------------------------------------------------------------------------
+
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return _plan(spark, folder).ledger()
+
+
+def monthly_turnover_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_turnover_by_currency(_ledger(spark, folder))
+
+
+def top_recipients_per_entity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_recipients_per_entity(_ledger(spark, folder))
+
+
+def recipient_account_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipient_account_usage(_ledger(spark, folder), Inputs(spark, folder).bank_accounts)
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return analytics.late_deliveries(inputs.deliveries, inputs.stmt_headers)
+
+
+def entity_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.entity_month_gaps(_ledger(spark, folder))
+
+
+def client_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_name_variants(Inputs(spark, folder).stmt_headers)
+
+
+def counterparty_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.counterparty_mismatch(_plan(spark, folder).lines)
+
+
+def lines_outside_statement_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.lines_outside_statement_dates(_ledger(spark, folder))
+
+
+def batch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return analytics.batch_outcome_summary(BatchChecks.from_inputs(inputs).outcomes(), inputs.deliveries)
+
+
+def shared_sender_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.shared_sender_accounts(_ledger(spark, folder))
+
+
+def yearly_debit_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.yearly_debit_rollup(_ledger(spark, folder))
+
+
+def approx_distinct_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_recipients(_ledger(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_amount_quantiles(_ledger(spark, folder))
+
+
+def heavy_recipient_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_recipient_accounts(_ledger(spark, folder))
+
+
+def audit_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.audit_sample_lines(_ledger(spark, folder))
+
+
+def forecast_entity_debits(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.forecast_entity_debits(_ledger(spark, folder))
+
+
+def flag_unusual_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.flag_unusual_payments(_ledger(spark, folder))
+
+
+# ---- loads that write a ledger store -------------------------------------------------------
+
+
+def new_store(spark: SparkSession, name: str = "ledger-store") -> LedgerStore:
+    """A fresh, empty ledger store under the session's shared checkpoint folder."""
+    return LedgerStore(spark, scratch_path(spark, name))
+
+
+def post_statement_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's deliveries into a new ledger store and return its ledger lines."""
+    store = new_store(spark)
+    plan = plan_for_store(_plan(spark, folder), store)
+    return load_batches(plan, store)
+
+
+def rerun_statement_load(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Finish (or repeat) a load of the folder's deliveries into an existing store."""
+    store = LedgerStore(spark, store_root)
+    plan = plan_for_store(_plan(spark, folder), store)
+    return load_batches(plan, store)
+
+
+# ---- delivered raw files ---------------------------------------------------------------------
+
+_HEADER_STAGE_SCHEMA = (
+    "batch_id bigint, row_no int, entity_id string, period string, statement_no string, date_from string, "
+    "date_to string, issued_on string, client_name string, client_tax_id string, form_code string, "
+    "office_code string, schema_version string, received_at timestamp_ntz"
+)
+_LINE_STAGE_SCHEMA = (
+    "batch_id bigint, row_no int, line_no string, entity_id string, period string, statement_no string, "
+    "op_date string, currency string, amount string, description string, sender_code string, "
+    "recipient_code string, counterparty_name string, counterparty_tax_id string, received_at timestamp_ntz"
+)
+
+
+def stage_header_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Header rows decoded and split from the delivered header files."""
+    rows, _ = files.parse_files(Inputs(spark, folder).raw_files, "headers")
+    return rows.select("batch_id", "row_no", *files.HEADER_COLUMNS)
+
+
+def stage_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Line rows decoded and split from the delivered line files."""
+    rows, _ = files.parse_files(Inputs(spark, folder).raw_files, "lines")
+    return rows.select("batch_id", "row_no", *files.LINE_COLUMNS)
+
+
+def load_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode, stage, validate and post the delivered raw files into a new ledger store."""
+    inputs = Inputs(spark, folder)
+    store = new_store(spark, "file-load")
+    header_rows, _ = files.parse_files(inputs.raw_files, "headers")
+    line_rows, _ = files.parse_files(inputs.raw_files, "lines")
+    files.stage_batches(header_rows, store.path("staging/headers"))
+    files.stage_batches(line_rows, store.path("staging/lines"))
+    batches, rejections = files.raw_batches(inputs.raw_files)
+    rejections = materialize(rejections, "file-rejections")
+    checks = BatchChecks(
+        headers_raw=spark.read.schema(_HEADER_STAGE_SCHEMA).parquet(store.path("staging/headers")),
+        lines_raw=spark.read.schema(_LINE_STAGE_SCHEMA).parquet(store.path("staging/lines")),
+        batches=batches,
+        firms=inputs.firms,
+        bank_accounts=inputs.bank_accounts,
+        client_addresses=inputs.client_addresses,
+        rejections=rejections,
+    )
+    plan = LedgerPlan(checks, inputs.client_register, inputs.opening_balances)
+    return load_batches(plan_for_store(plan, store), store)

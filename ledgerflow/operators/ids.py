@@ -4,9 +4,9 @@ A global ``row_number()`` over an unpartitioned window runs in one task. The
 helpers here give the same numbers with distributed work only: a range
 partitioned sort puts rows in key order across partitions, each row gets its
 position inside its partition, and the partition sizes (one small row per
-partition) give each partition's offset. The numbered rows are checkpointed
-to the shared checkpoint folder so that both uses of the numbering read the
-same materialised positions, even when tasks are retried on other executors.
+partition) give each partition's offset. The positioned rows are written
+once to the shared checkpoint folder so that both uses of the numbering read
+the same positions, even when tasks are retried on other executors.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.session import materialize
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _POSITION_BITS = 33
@@ -35,13 +35,9 @@ def sequential_ids(
     arbitrary. ``start`` may be a literal or a column of a one-row
     DataFrame-free expression such as ``F.lit(n)``.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    positioned = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_seq_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    positioned = materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_seq_mid", F.monotonically_increasing_id()),
+        "ids",
     )
     part = F.shiftright(F.col("_seq_mid"), _POSITION_BITS)
     sizes = positioned.groupBy(part.alias("_seq_part")).agg(F.count(F.lit(1)).alias("_seq_n"))

@@ -25,6 +25,7 @@ from ledgerflow.plans.staging import (
     staged_headers,
     staged_lines,
 )
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import Inputs
 
 # Rules in the order a batch is judged; the first failing one is logged.
@@ -272,37 +273,138 @@ class BatchChecks:
             )
         return reduce(DataFrame.unionByName, frames)
 
+    @cached_property
+    def batch_flags(self) -> DataFrame:
+        """One row per delivered batch with a flag per rule and distinct row counts.
+
+        The flags come from a few per-batch aggregates that combine on the
+        map side, instead of one shuffle per rule, and the joins between
+        headers and lines run on distinct statement keys rather than on lines.
+        """
+        h = self.headers
+        wide_h = reduce(lambda a, b: a | b, [F.length(c) > w for c, w in HEADER_WIDTHS.items()])
+        bad_h = reduce(lambda a, b: a | b, [date(c).isNull() for c in HEADER_DATES])
+        closed = F.col("p_key") >= F.lit(open_month(self.as_of))
+        heads = h.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("header_rows"),
+            (F.min("e_key") != F.max("e_key")).alias("many_entities"),
+            (F.min("p_key") != F.max("p_key")).alias("many_periods"),
+            F.max("e_key").alias("max_entity"),
+            F.max(closed.cast("int")).alias("closed"),
+            F.max(wide_h.cast("int")).alias("wide_h"),
+            F.max(bad_h.cast("int")).alias("bad_h"),
+        )
+        known = self.firms.select(key("entity_id").alias("max_entity")).distinct()
+        unknown_entity = heads.select("batch_id", "max_entity").join(known, "max_entity", "left_anti").select(
+            "batch_id", F.lit(1).alias("unknown_entity")
+        )
+
+        ln = self.lines
+        wide_l = reduce(lambda a, b: a | b, [F.length(c) > w for c, w in LINE_WIDTHS.items()])
+        bad_l = date("op_date").isNull() | amount("amount").isNull()
+        lines = ln.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("line_rows"), F.max(wide_l.cast("int")).alias("wide_l")
+        )
+        line_keys = ln.groupBy(*STATEMENT_KEY).agg(F.max(bad_l.cast("int")).alias("bad"))
+        # A repeated statement number shows as a repeated statement key once
+        # the batch is known to hold one company and one month, which the
+        # earlier rules establish.
+        head_keys = h.groupBy(*STATEMENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+        repeated = (
+            head_keys.filter(F.col("copies") >= 2).select("batch_id").distinct().withColumn("repeated", F.lit(1))
+        )
+        missing_lines = (
+            head_keys.select(*STATEMENT_KEY).join(line_keys, STATEMENT_KEY, "left_anti")
+            .select("batch_id").distinct().withColumn("missing_lines", F.lit(1))
+        )
+        bad_lines = (
+            line_keys.filter(F.col("bad") == 1)
+            .join(head_keys.select(*STATEMENT_KEY), STATEMENT_KEY, "left_semi")
+            .select("batch_id").distinct().withColumn("bad_l", F.lit(1))
+        )
+        codes = ln.select("batch_id", key("sender_code").alias("code"), F.lit(1).alias("role")).unionByName(
+            ln.select("batch_id", key("recipient_code").alias("code"), F.lit(2).alias("role"))
+        ).distinct()
+        accounts = self.bank_accounts.select(key("account_code").alias("code")).filter(F.col("code") != "")
+        unknown_codes = (
+            codes.join(accounts.distinct(), "code", "left_anti")
+            .groupBy("batch_id")
+            .agg(
+                F.max((F.col("role") == 1).cast("int")).alias("unknown_sender"),
+                F.max((F.col("role") == 2).cast("int")).alias("unknown_recipient"),
+            )
+        )
+        addresses = self.client_addresses.select(key("client_tax_id").alias("t_key")).distinct()
+        no_address = (
+            h.select("batch_id", "t_key").distinct().join(addresses, "t_key", "left_anti")
+            .select("batch_id").distinct().withColumn("no_address", F.lit(1))
+        )
+        flags = self.batches.select("batch_id")
+        for part in (heads, unknown_entity, repeated, lines, missing_lines, bad_lines, unknown_codes, no_address):
+            flags = flags.join(part, "batch_id", "left")
+        if self.rejections is not None:
+            pre = self.rejections.groupBy("batch_id").agg(F.first("rule").alias("pre_rule"))
+            flags = flags.join(pre, "batch_id", "left")
+        else:
+            flags = flags.withColumn("pre_rule", F.lit(None).cast("string"))
+
+        def on(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(0)) == 1
+
+        rule = (
+            F.when(F.col("pre_rule").isNotNull(), F.col("pre_rule"))
+            .when(on("wide_h") | on("wide_l"), "width")
+            .when(F.col("header_rows").isNull(), "not_empty")
+            .when(F.coalesce("many_entities", F.lit(False)), "single_entity")
+            .when(F.coalesce("many_periods", F.lit(False)), "single_period")
+            .when(on("unknown_entity"), "known_entity")
+            .when(on("closed"), "closed_period")
+            .when(on("repeated"), "unique_statements")
+            .when(on("missing_lines"), "headers_have_lines")
+            .when(on("unknown_sender"), "sender_accounts")
+            .when(on("unknown_recipient"), "recipient_accounts")
+            .when(on("bad_h") | on("bad_l"), "unparsable")
+            .when(on("no_address"), "client_address")
+        )
+        return flags.select(
+            "batch_id",
+            rule.alias("rule"),
+            F.coalesce("header_rows", F.lit(0)).cast("long").alias("header_rows"),
+            F.coalesce("line_rows", F.lit(0)).cast("long").alias("line_rows"),
+        )
+
+    @cached_property
+    def outcome_table(self) -> DataFrame:
+        """Per-batch outcomes, written once to the shared checkpoint folder.
+
+        It holds one small row per batch and feeds every later step of a
+        load, so materialising it keeps their plans short and lets a retried
+        task read the outcome instead of re-running all rules.
+        """
+        return materialize(self.batch_flags, "batch-outcomes")
+
     @cached_property
     def first_failures(self) -> DataFrame:
         """The first failing rule of each rejected batch."""
-        return (
-            self.rule_details()
-            .groupBy("batch_id")
-            .agg(F.min(F.struct("rule_order", "rule")).alias("first"))
-            .select("batch_id", F.col("first.rule_order").alias("rule_order"), F.col("first.rule").alias("rule"))
+        order = F.create_map(*[x for i, r in enumerate((ENCODING_RULE, *RULES)) for x in (F.lit(r), F.lit(i))])
+        return self.outcome_table.filter(F.col("rule").isNotNull()).select(
+            "batch_id", order[F.col("rule")].alias("rule_order"), "rule"
         )
 
     def outcomes(self) -> DataFrame:
         """One row per batch: status, first failing rule and distinct staged row counts."""
-        header_rows = self.headers.groupBy("batch_id").agg(F.count(F.lit(1)).alias("header_rows"))
-        line_rows = self.lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("line_rows"))
-        return (
-            self.batches.select("batch_id")
-            .join(self.first_failures, "batch_id", "left")
-            .join(header_rows, "batch_id", "left")
-            .join(line_rows, "batch_id", "left")
-            .select(
-                "batch_id",
-                F.when(F.col("rule").isNull(), "accepted").otherwise("rejected").alias("status"),
-                "rule",
-                F.coalesce("header_rows", F.lit(0)).cast("long").alias("header_rows"),
-                F.coalesce("line_rows", F.lit(0)).cast("long").alias("line_rows"),
-            )
+        return self.outcome_table.select(
+            "batch_id",
+            F.when(F.col("rule").isNull(), "accepted").otherwise("rejected").alias("status"),
+            "rule",
+            "header_rows",
+            "line_rows",
         )
 
     def accepted_batches(self) -> DataFrame:
         """Accepted batches with their arrival time."""
-        return self.batches.join(self.first_failures, "batch_id", "left_anti").select("batch_id", "received_at")
+        accepted = self.outcome_table.filter(F.col("rule").isNull()).select("batch_id")
+        return self.batches.select("batch_id", "received_at").join(accepted, "batch_id", "left_semi")
 
     def error_log(self) -> DataFrame:
         """One row per rejected batch and distinct detail of its first failing rule.
@@ -313,7 +415,7 @@ class BatchChecks:
         """
         details = self.rule_details()
         return (
-            details.join(self.first_failures, ["batch_id", "rule_order", "rule"], "left_semi")
+            details.join(self.first_failures.select("batch_id", "rule"), ["batch_id", "rule"], "left_semi")
             .join(self.batches.select("batch_id", F.col("loaded_by").alias("run_user")), "batch_id")
             .select(
                 F.col("batch_id").cast("long").alias("error_id"),
