@@ -457,3 +457,11 @@ def load_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     plan = LedgerPlan(checks, inputs.client_register, inputs.opening_balances)
     return load_batches(plan_for_store(plan, store), store)
+
+
+def client_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_identity_groups(Inputs(spark, folder).client_register)
+
+
+def payment_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payment_network_components(_ledger(spark, folder))

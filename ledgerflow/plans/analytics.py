@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import key, period_first_day, period_is_valid
+from ledgerflow.operators.components import connected_components, with_component_sizes
 from ledgerflow.plans.ledger import account_lookup
 
 WIDE_MONEY = "decimal(38,4)"
@@ -292,3 +293,44 @@ def flag_unusual_payments(ledger: DataFrame, threshold: float = 3.0) -> DataFram
         F.round(score, 4).alias("score"),
         (score >= threshold).alias("flagged"),
     )
+
+
+def client_identity_groups(client_register: DataFrame) -> DataFrame:
+    """Group register rows that belong to one client.
+
+    Rows link through an equal tax ID key, or through an equal name (upper
+    case, outer spaces removed, inner runs of spaces made one) together with
+    an equal address ignoring case. Each linking group is turned into a star
+    around its smallest ID, so no group emits all its pairs, and the stars
+    are merged by connected components.
+    """
+    rows = client_register.select(
+        "client_id",
+        key("client_tax_id").alias("tax_key"),
+        F.regexp_replace(F.upper(F.trim("client_name")), " +", " ").alias("name_key"),
+        F.upper("address").alias("address_key"),
+    )
+    by_tax = rows.groupBy("tax_key").agg(F.min("client_id").alias("hub"))
+    by_name = rows.groupBy("name_key", "address_key").agg(F.min("client_id").alias("hub"))
+    edges = (
+        rows.join(by_tax, "tax_key").select(F.col("client_id").alias("src"), F.col("hub").alias("dst"))
+        .unionByName(
+            rows.join(by_name, ["name_key", "address_key"]).select(
+                F.col("client_id").alias("src"), F.col("hub").alias("dst")
+            )
+        )
+    )
+    groups = with_component_sizes(connected_components(edges))
+    return groups.select(
+        F.col("node").alias("client_id"), F.col("component").alias("group_id"),
+        F.col("component_size").alias("group_size"),
+    )
+
+
+def payment_network_components(ledger: DataFrame) -> DataFrame:
+    """Connected payment networks of the accounts in the ledger, direction ignored."""
+    edges = ledger.select(F.col("sender_code").alias("src"), F.col("recipient_code").alias("dst")).distinct()
+    networks = with_component_sizes(connected_components(edges))
+    return networks.select(
+        F.col("node").alias("account_code"), F.col("component").alias("component_id"), "component_size"
+    )
