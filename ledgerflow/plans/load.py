@@ -38,13 +38,18 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     store.append_clients(plan.new_clients.select("client_id", "client_name", "address", "client_tax_id"))
 
     received = plan.checks.batches.select("batch_id", "received_at")
-    lines = plan.ledger().join(received, "batch_id")
     stored = materialize(_newest(store.ledger(), "old"), "stored-months")
-    incoming = _newest(lines, "new")
-    keep = incoming.join(stored, ["period", "entity_id"], "left").filter(
-        F.col("old").isNull() | (F.col("new") >= F.col("old"))
+    # The months this load supplies, one row per month, decided before any line is read.
+    incoming = plan.winners.join(received, "batch_id").select(
+        F.col("p_key").alias("period"), "entity_id", F.struct("received_at", "batch_id").alias("new")
     )
-    store.write_months(lines.join(keep.select("period", "entity_id"), ["period", "entity_id"], "left_semi"))
+    keep = (
+        incoming.join(stored, ["period", "entity_id"], "left")
+        .filter(F.col("old").isNull() | (F.col("new") >= F.col("old")))
+        .select(F.col("new.batch_id").alias("batch_id"))
+    )
+    lines = plan.ledger().join(keep, "batch_id", "left_semi").join(received, "batch_id")
+    store.write_months(lines)
 
     ledger = store.ledger()
     opening = store.balances() if store._exists("balances") else plan.opening_balances

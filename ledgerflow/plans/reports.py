@@ -27,7 +27,8 @@ from ledgerflow.functions.normalize import (
     tax_id_without_prefix,
 )
 from ledgerflow.operators.ids import ordinals_within
-from ledgerflow.plans.ledger import LedgerPlan, closing_balances, entity_lookup, ledger_keys
+from ledgerflow.plans.ledger import LEDGER_COLUMNS, LedgerPlan, closing_balances, entity_lookup, ledger_keys
+from ledgerflow.session import materialize
 
 # Fixed values of the filing header: form, schema, system code, variant,
 # purpose and the default currency.
@@ -70,17 +71,27 @@ class ReportPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Ledger lines with matching keys and the register's client name and address."""
+        """Ledger lines with matching keys and the register's client name and address.
+
+        Every report and filing section reads these lines, so they are
+        written once to the checkpoint folder, partitioned by month and
+        company: each section then scans only the months requested instead
+        of recomputing the load.
+        """
         clients = self.ledger_plan.clients_after_load().select(
             "client_id",
             F.col("client_name").alias("reg_client_name"),
             F.col("address").alias("reg_client_address"),
         )
-        return (
-            self.ledger_plan.lines.withColumns({"e_key": key("entity_id"), "p_key": F.col("period")})
-            .join(clients, "client_id", "left")
+        lines = self.ledger_plan.lines.join(clients, "client_id", "left")
+        return materialize(lines, "report-lines", partition_by=("period", "entity_id")).withColumns(
+            {"e_key": key("entity_id"), "p_key": F.col("period")}
         )
 
+    def ledger(self) -> DataFrame:
+        """The ledger lines in the ledger's column order."""
+        return self.lines.select(*LEDGER_COLUMNS)
+
     def request_lines(self, kind: str | None = None) -> DataFrame:
         """One row per request (optionally of one kind) and ledger line of its company-month."""
         req = self.requests.filter(F.col("entity_known"))
@@ -119,7 +130,7 @@ class ReportPlan:
         )
 
     def report_details(self) -> DataFrame:
-        keys = ledger_keys(self.ledger_plan.ledger()).select("batch_id", "row_no", "statement_id")
+        keys = ledger_keys(self.ledger()).select("batch_id", "row_no", "statement_id")
         return (
             self.request_lines("details")
             .join(keys, ["batch_id", "row_no"])
@@ -175,7 +186,7 @@ class ReportPlan:
         )
 
     def filing_account(self) -> DataFrame:
-        overall = self.ledger_plan.lines.agg(F.max("sender_account_no")).first()[0]
+        overall = self.lines.agg(F.max("sender_account_no")).first()[0]
         per_month = self.lines.groupBy("e_key", "p_key").agg(F.max("sender_account_no").alias("account_period"))
         return self.requests.join(per_month, ["e_key", "p_key"], "left").select(
             "request_id",
@@ -185,7 +196,7 @@ class ReportPlan:
 
     def balances(self) -> DataFrame:
         """Stored whole-history balances after the load, one row per balance row."""
-        return closing_balances(self.ledger_plan.opening_balances, self.ledger_plan.ledger())
+        return closing_balances(self.ledger_plan.opening_balances, self.ledger())
 
     def filing_balances(self) -> DataFrame:
         bal = self.balances().withColumn("e_key", key("entity_id"))

@@ -56,14 +56,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once to a new Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but runs the plan only once
     (an eager RDD checkpoint computes it twice), keeps adaptive execution for
     the write, and leaves a plain file scan for every later use. A lost
     executor costs a re-read of the files, never a re-run of the plan.
+    ``partition_by`` lays the table out for partition pruning.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # An explicit schema keeps partition values such as '0001' as text.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
