@@ -74,9 +74,8 @@ class ReportPlan:
         """Ledger lines with matching keys and the register's client name and address.
 
         Every report and filing section reads these lines, so they are
-        written once to the checkpoint folder, partitioned by month and
-        company: each section then scans only the months requested instead
-        of recomputing the load.
+        written once to the checkpoint folder and each section scans them
+        instead of recomputing the load.
         """
         clients = self.ledger_plan.clients_after_load().select(
             "client_id",
@@ -84,7 +83,7 @@ class ReportPlan:
             F.col("address").alias("reg_client_address"),
         )
         lines = self.ledger_plan.lines.join(clients, "client_id", "left")
-        return materialize(lines, "report-lines", partition_by=("period", "entity_id")).withColumns(
+        return materialize(lines, "report-lines").withColumns(
             {"e_key": key("entity_id"), "p_key": F.col("period")}
         )
 
