@@ -43,7 +43,7 @@ from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
 
-def _checks(spark: SparkSession, folder: str) -> BatchChecks:
+def _batch_checks(spark: SparkSession, folder: str) -> BatchChecks:
     return BatchChecks.from_inputs(Inputs(spark, folder))
 
 
@@ -56,60 +56,60 @@ def _plan(spark: SparkSession, folder: str) -> LedgerPlan:
 
 def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered batch, accepted or rejected under its first failing rule."""
-    return _checks(spark, folder).outcomes()
+    return _batch_checks(spark, folder).outcomes()
 
 
 def error_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows of rejected batches: one per distinct detail of the first failing rule."""
-    return _checks(spark, folder).error_log()
+    return _batch_checks(spark, folder).error_log()
 
 
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).wide_values()
+    return _batch_checks(spark, folder).wide_values()
 
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).not_empty()
+    return _batch_checks(spark, folder).not_empty()
 
 
 def check_single_entity(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).single_entity()
+    return _batch_checks(spark, folder).single_entity()
 
 
 def check_single_period(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).single_period()
+    return _batch_checks(spark, folder).single_period()
 
 
 def check_known_entity(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).known_entity()
+    return _batch_checks(spark, folder).known_entity()
 
 
 def check_closed_period(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).closed_period()
+    return _batch_checks(spark, folder).closed_period()
 
 
 def check_unique_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).unique_statements()
+    return _batch_checks(spark, folder).unique_statements()
 
 
 def check_headers_have_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).headers_have_lines()
+    return _batch_checks(spark, folder).headers_have_lines()
 
 
 def check_sender_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).sender_accounts()
+    return _batch_checks(spark, folder).sender_accounts()
 
 
 def check_recipient_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).recipient_accounts()
+    return _batch_checks(spark, folder).recipient_accounts()
 
 
 def check_unparsable_values(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).unreadable_values()
+    return _batch_checks(spark, folder).unreadable_values()
 
 
 def check_client_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _checks(spark, folder).client_address()
+    return _batch_checks(spark, folder).client_address()
 
 
 # ---- normalisation -------------------------------------------------------------------
