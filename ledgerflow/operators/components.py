@@ -1,16 +1,17 @@
 """Connected components of an edge list, as distributed DataFrame iterations.
 
-Each node starts labelled with itself. A round gives every node the
-smallest label among itself and its neighbours, then lets every node jump to
-its label's label (pointer jumping), which halves path lengths, so long
-chains converge in a logarithmic number of rounds. Rounds repeat until no
-label changes. Labels are written to the shared checkpoint folder after each
-round, so a round's plan never grows with the number of rounds and a lost
-executor only repeats the current round.
-
-The joins are on node keys: a node with very many neighbours (a shared
-payee account) makes one join key hot, which adaptive execution splits
-across tasks; the minimum per node combines on the map side.
+Each round rewires the graph twice without changing its components. First
+every node's larger neighbours are tied to the smallest node that it knows,
+then its smaller neighbours and itself are. Paths shrink by a constant factor
+each time, whatever the order of the nodes along them, until every component
+is a star around its smallest node and a round changes nothing.
+
+A round's edges are written to the shared checkpoint folder, so its plan never
+grows with the number of rounds and a lost executor only repeats the current
+round. The smallest neighbour of a node is an aggregate that combines on the
+map side, and it is joined back on the node: a node with very many neighbours
+(a shared payee account) makes one join key hot, which adaptive execution
+splits across tasks.
 """
 
 from __future__ import annotations
@@ -20,48 +21,58 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import materialize
 
+# Far above what any graph needs: rounds grow with the logarithm of the number of nodes.
+SAFETY_ROUNDS = 200
+
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``.
 
     ``component`` is the smallest node of the component in the nodes' own
-    ordering. Nodes must be non-null and comparable (strings or numbers).
+    ordering. Nodes must be comparable (strings or numbers); an edge with a
+    null end is ignored, and a loop makes its node a component.
     """
-    undirected = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .filter(F.col("a") != F.col("b"))
-        .distinct()
+    known = materialize(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL"), "cc-input")
+    links = materialize(
+        known.filter("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(),
+        "cc-edges",
     )
-    undirected = materialize(undirected, "cc-edges")
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
-
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        offered = undirected.join(labels.withColumnRenamed("node", "a"), "a").groupBy(
-            F.col("b").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        merged = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the node named by the label.
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(
-                F.col("m.node").alias("node"),
-                F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"),
-            )
-        )
-        nxt = materialize(jumped, "cc-labels")
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    state = _state(links)
+    for _ in range(SAFETY_ROUNDS):
+        links = materialize(_tie_smaller(_tie_larger(links)), "cc-edges")
+        before, state = state, _state(links)
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    else:
+        raise RuntimeError(f"components still change after {SAFETY_ROUNDS} rounds")
+    nodes = known.select(F.col("src").alias("node")).union(known.select("dst")).distinct()
+    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component")
+    )
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number and checksum of the edges: equal when a round changed nothing."""
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"), F.expr("sum(hash(u, v))")).first())
+
+
+def _tie_larger(links: DataFrame) -> DataFrame:
+    """Ties every node's larger neighbours to the smallest node among its neighbours and itself."""
+    both = links.union(links.select("v", "u"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _tie_smaller(links: DataFrame) -> DataFrame:
+    """Ties every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    return (
+        links.join(least, "u")
+        .filter("v != m")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .union(least)
+        .distinct()
+    )
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
