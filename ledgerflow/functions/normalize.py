@@ -15,10 +15,11 @@ MONEY = "decimal(19,4)"
 
 # Text accepted as a number once spaces and grouping marks are gone:
 # optional sign, digits, at most one point with digits on at least one side.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
+# ``\z`` is the very end: ``$`` would also match before a final line break.
 # A month written as yyyyMM with a month from 01 to 12.
-_VALID_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+_VALID_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,17 +69,17 @@ def date(c: Column | str) -> Column:
     return (
         F.when(
             t.rlike(r"^[1-3][0-9]{7}"),
-            F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd")),
+            F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd")),
         )
         .when(
             dotted.rlike(r"^[1-3][0-9]{3}.[0-9]{2}"),
             F.when(
-                dotted.rlike(r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$"),
-                F.try_to_date(dotted, "yyyy.M.d"),
+                dotted.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"),
+                F.try_to_date(dotted, "yyyy.MM.dd"),
             ),
         )
         .when(
-            dotted.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
+            dotted.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"),
             F.try_to_date(dotted, "d.M.yyyy"),
         )
     )

@@ -37,7 +37,7 @@ from ledgerflow.plans.reports import ReportPlan
 from ledgerflow.plans.staging import HEADER_DATES, staged_headers
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
-from ledgerflow.session import materialize, scratch_path
+from ledgerflow.session import materialize, scratch_path, spark_host
 from ledgerflow.sources import files
 from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
@@ -55,13 +55,34 @@ def _plan(spark: SparkSession, folder: str) -> LedgerPlan:
 
 
 def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered batch, accepted or rejected under its first failing rule."""
-    return _batch_checks(spark, folder).outcomes()
+    """Every delivered batch, accepted or rejected under its first failing rule; the rejected ones are logged."""
+    checks = _batch_checks(spark, folder)
+    _log(new_store(spark, "batch-log"), checks)
+    return checks.outcomes()
 
 
 def error_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Log rows of rejected batches: one per distinct detail of the first failing rule."""
-    return _batch_checks(spark, folder).error_log()
+    """The stored log of rejected batches: one row per distinct detail of the first failing rule."""
+    store = new_store(spark, "batch-log")
+    _log(store, _batch_checks(spark, folder))
+    return store.error_log()
+
+
+def log_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log's entries: one per rejected batch, with its rule, user, host and number of details."""
+    store = new_store(spark, "batch-log")
+    _log(store, _batch_checks(spark, folder))
+    return store.entries()
+
+
+def _log(store: LedgerStore, checks: BatchChecks) -> None:
+    """Append what the store's log lacks: details first, so that an entry never stands without them."""
+    store.append_errors(checks.error_log())
+    host = spark_host(store.spark)
+    entries = store.error_log().groupBy("error_id", "batch_id", F.col("rule").alias("message"), "run_user").agg(
+        F.count(F.lit(1)).alias("detail_count")
+    )
+    store.append_entries(entries.withColumns({"logged_at": F.localtimestamp(), "run_host": F.lit(host)}))
 
 
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +171,12 @@ def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).add_clients()
+    """The clients that a load adds; they are appended to a stored copy of the register."""
+    plan = _plan(spark, folder)
+    store = new_store(spark, "client-register")
+    store.append_clients(plan.client_register)
+    store.append_clients(plan.new_clients)
+    return plan.add_clients()
 
 
 def resolve_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +208,11 @@ def ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The balances table, rewritten with each company's closing balance after the load."""
     inputs = Inputs(spark, folder)
-    return _closing_balances(inputs.opening_balances, LedgerPlan.from_inputs(inputs).ledger())
+    store = new_store(spark, "balances")
+    store.write_balances(_closing_balances(inputs.opening_balances, LedgerPlan.from_inputs(inputs).ledger()))
+    return store.balances()
 
 
 def period_balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +272,16 @@ def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Balance rows with a zero row added for each company lacking one."""
+    """The balances table, written back with a zero row added for each company lacking one."""
     inputs = Inputs(spark, folder)
-    return _seed_balances(inputs.firms, inputs.opening_balances)
+    store = new_store(spark, "balances")
+    store.write_balances(_seed_balances(inputs.firms, inputs.opening_balances))
+    return store.balances()
+
+
+def statement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement's lines against the bank's own balances, and its opening against the statement before."""
+    return analytics.statement_reconciliation(_ledger(spark, folder), Inputs(spark, folder).booked_balances)
 
 
 # ---- reports and filings ---------------------------------------------------------------------
@@ -425,15 +461,30 @@ _LINE_STAGE_SCHEMA = (
 
 
 def stage_header_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Header rows decoded and split from the delivered header files."""
-    rows, _ = files.parse_files(Inputs(spark, folder).raw_files, "headers")
-    return rows.select("batch_id", "row_no", *files.HEADER_COLUMNS)
+    """Header rows decoded and split from the delivered header files, as staged per batch."""
+    return _stage(spark, folder, "headers", _HEADER_STAGE_SCHEMA).select("batch_id", "row_no", *files.HEADER_COLUMNS)
 
 
 def stage_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Line rows decoded and split from the delivered line files."""
-    rows, _ = files.parse_files(Inputs(spark, folder).raw_files, "lines")
-    return rows.select("batch_id", "row_no", *files.LINE_COLUMNS)
+    """Line rows decoded and split from the delivered line files, as staged per batch."""
+    return _stage(spark, folder, "lines", _LINE_STAGE_SCHEMA).select("batch_id", "row_no", *files.LINE_COLUMNS)
+
+
+def _stage(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFrame:
+    """Stages the files of one kind and logs the batches of those that cannot be read."""
+    store = new_store(spark, "staging")
+    rows, unreadable = files.parse_files(Inputs(spark, folder).raw_files, kind)
+    files.stage_batches(rows, store.path(kind))
+    store.append_errors(
+        unreadable.select(
+            F.col("batch_id").alias("error_id"),
+            "batch_id",
+            F.lit("encoding").alias("rule"),
+            F.concat("file_name", F.lit(": "), "reason").alias("detail"),
+            F.lit(None).cast("string").alias("run_user"),
+        )
+    )
+    return spark.read.schema(schema).parquet(store.path(kind))
 
 
 def load_statement_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -334,3 +334,32 @@ def payment_network_components(ledger: DataFrame) -> DataFrame:
     return networks.select(
         F.col("node").alias("account_code"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def statement_reconciliation(ledger: DataFrame, booked_balances: DataFrame) -> DataFrame:
+    """One row per statement that the ledger or the bank knows, with what fails to add up.
+
+    Payments lower a balance, so ``line_difference`` is the opening balance
+    minus the lines' total minus the closing balance. ``carry_difference``
+    compares the opening balance with the closing one of the company's booked
+    statement before. Of several reports of one statement the latest counts.
+    """
+    statement = ["entity_id", "period", "statement_no"]
+    keys = [key(c).alias(c) for c in statement]
+    lines = ledger.select(*keys, "amount").groupBy(*statement).agg(F.sum("amount").cast("decimal(38,4)").alias("lines_total"))
+    booked = booked_balances.select(*keys, F.struct("reported_at", "balance_id", "opening", "closing").alias("report"))
+    booked = booked.groupBy(*statement).agg(F.max("report").alias("report")).select(
+        *statement, F.col("report.opening").alias("booked_opening"), F.col("report.closing").alias("booked_closing")
+    )
+    before = Window.partitionBy("entity_id").orderBy("period", "statement_no")
+    booked = booked.withColumn("carried", F.lag("booked_closing").over(before))
+    opening = F.col("booked_opening").cast("decimal(30,4)")
+    return lines.join(booked, statement, "full").select(
+        *statement,
+        "lines_total",
+        "booked_opening",
+        "booked_closing",
+        "carried",
+        (opening - F.col("lines_total").cast("decimal(30,4)") - F.col("booked_closing")).cast("decimal(38,4)").alias("line_difference"),
+        (opening - F.col("carried")).cast("decimal(38,4)").alias("carry_difference"),
+    )

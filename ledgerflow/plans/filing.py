@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.xmltext import element, wrap
@@ -100,15 +100,13 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
     account = only_filings(plan.filing_account()).filter(F.col(account_col).isNotNull())
     account_xml = wrap("tns:NumerRachunku", element("tns:NumerRachunku", F.col(account_col)))
 
-    balances = (
-        only_filings(plan.filing_balances())
-        .groupBy("request_id")
-        .agg(F.min(F.struct("opening_text", "closing_text")).alias("b"))
-    )
+    # A company may have several balance rows, each printed in a section of its own.
+    each = Window.partitionBy("request_id").orderBy("opening_text", "closing_text")
+    balances = only_filings(plan.filing_balances()).withColumn("ordinal", F.row_number().over(each))
     balances_xml = wrap(
         "tns:Salda",
-        element("tns:SaldoPoczatkowe", F.col("b.opening_text")),
-        element("tns:SaldoKoncowe", F.col("b.closing_text")),
+        element("tns:SaldoPoczatkowe", F.col("opening_text")),
+        element("tns:SaldoKoncowe", F.col("closing_text")),
     )
 
     rows = only_filings(plan.filing_rows())
@@ -136,7 +134,7 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
         _fragment(header, HEADER, header_xml),
         _fragment(entity, ENTITY, entity_xml),
         _fragment(account, ACCOUNT, account_xml),
-        _fragment(balances, BALANCES, balances_xml),
+        _fragment(balances, BALANCES, balances_xml, F.col("ordinal")),
         _fragment(rows, ROWS, rows_xml, F.col("ordinal")),
         _fragment(controls, CONTROLS, controls_xml),
         _fragment(requests, END, F.lit(ROOT_CLOSE)),

@@ -387,6 +387,12 @@ def seed_balances(firms: DataFrame, opening_balances: DataFrame) -> DataFrame:
 # ---- surrogate keys -----------------------------------------------------------------
 
 
+def statement_keys(ledger: DataFrame) -> DataFrame:
+    """``statement_id`` for every statement of the ledger, numbered in ``(entity_id, period, statement_no)`` order."""
+    statement = ["entity_id", "period", "statement_no"]
+    return sequential_ids(ledger.select(*statement).distinct(), statement, "statement_id")
+
+
 def ledger_keys(ledger: DataFrame) -> DataFrame:
     """Ledger lines with ``statement_id`` and ``line_id``.
 
@@ -394,7 +400,5 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     and lines in ``(statement_id, row_no, batch_id)`` order, independent of
     partitioning.
     """
-    statements = ledger.select("entity_id", "period", "statement_no").distinct()
-    numbered = sequential_ids(statements, ["entity_id", "period", "statement_no"], "statement_id")
-    with_statement = ledger.join(numbered, ["entity_id", "period", "statement_no"])
+    with_statement = ledger.join(statement_keys(ledger), ["entity_id", "period", "statement_no"])
     return sequential_ids(with_statement, ["statement_id", "row_no", "batch_id"], "line_id")

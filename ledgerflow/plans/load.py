@@ -33,7 +33,7 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
 
     if not store.has_clients():
         plan.client_register.select("client_id", "client_name", "address", "client_tax_id").write.mode(
-            "errorifexists"
+            "overwrite"  # what a stopped first write left
         ).parquet(store.path("clients"))
     store.append_clients(plan.new_clients.select("client_id", "client_name", "address", "client_tax_id"))
 

@@ -27,14 +27,14 @@ from ledgerflow.functions.normalize import (
     tax_id_without_prefix,
 )
 from ledgerflow.operators.ids import ordinals_within
-from ledgerflow.plans.ledger import LEDGER_COLUMNS, LedgerPlan, closing_balances, entity_lookup, ledger_keys
+from ledgerflow.plans.ledger import LEDGER_COLUMNS, LedgerPlan, closing_balances, entity_lookup, statement_keys
 from ledgerflow.session import materialize
 
 # Fixed values of the filing header: form, schema, system code, variant,
 # purpose and the default currency.
-FORM_CODE = "WB"
+FORM_CODE = "JPK_WB"
 SCHEMA_VERSION = "1-0"
-SYSTEM_CODE = "WB (3)"
+SYSTEM_CODE = "JPK_WB (3)"
 FORM_VARIANT = "3"
 FILING_PURPOSE = "1"
 DEFAULT_CURRENCY = "PLN"
@@ -69,6 +69,11 @@ class ReportPlan:
     def requests(self) -> DataFrame:
         return requests_frame(self.filing_requests, self.firms)
 
+    @cached_property
+    def filings(self) -> DataFrame:
+        """The requests that ask for the filing itself, not for a report."""
+        return self.requests.filter(F.col("kind") == "filing")
+
     @cached_property
     def lines(self) -> DataFrame:
         """Ledger lines with matching keys and the register's client name and address.
@@ -91,11 +96,9 @@ class ReportPlan:
         """The ledger lines in the ledger's column order."""
         return self.lines.select(*LEDGER_COLUMNS)
 
-    def request_lines(self, kind: str | None = None) -> DataFrame:
-        """One row per request (optionally of one kind) and ledger line of its company-month."""
-        req = self.requests.filter(F.col("entity_known"))
-        if kind is not None:
-            req = req.filter(F.col("kind") == kind)
+    def request_lines(self, kind: str) -> DataFrame:
+        """One row per request of one kind and ledger line of its company-month."""
+        req = self.requests.filter(F.col("entity_known") & (F.col("kind") == kind))
         return req.select("request_id", "e_key", "p_key").join(self.lines, ["e_key", "p_key"])
 
     # ---- tabular reports -------------------------------------------------------
@@ -129,10 +132,9 @@ class ReportPlan:
         )
 
     def report_details(self) -> DataFrame:
-        keys = ledger_keys(self.ledger()).select("batch_id", "row_no", "statement_id")
         return (
             self.request_lines("details")
-            .join(keys, ["batch_id", "row_no"])
+            .join(statement_keys(self.lines), ["entity_id", "period", "statement_no"])
             .select(
                 "request_id",
                 "batch_id",
@@ -154,7 +156,7 @@ class ReportPlan:
     def filing_header(self) -> DataFrame:
         firms = self.firms.select(key("entity_id").alias("e_key"), "office_code").dropDuplicates(["e_key"])
         return (
-            self.requests.filter(F.col("entity_known"))
+            self.filings.filter(F.col("entity_known"))
             .join(firms, "e_key")
             .select(
                 "request_id",
@@ -180,14 +182,14 @@ class ReportPlan:
             clean_text("name").alias("full_name"),
             *cols,
         ).dropDuplicates(["e_key"])
-        return self.requests.filter(F.col("entity_known")).join(firms, "e_key").select(
+        return self.filings.filter(F.col("entity_known")).join(firms, "e_key").select(
             "request_id", "nip", "full_name", *cols
         )
 
     def filing_account(self) -> DataFrame:
         overall = self.lines.agg(F.max("sender_account_no")).first()[0]
         per_month = self.lines.groupBy("e_key", "p_key").agg(F.max("sender_account_no").alias("account_period"))
-        return self.requests.join(per_month, ["e_key", "p_key"], "left").select(
+        return self.filings.join(per_month, ["e_key", "p_key"], "left").select(
             "request_id",
             F.lit(overall).cast("string").alias("account_reference"),
             "account_period",
@@ -199,7 +201,7 @@ class ReportPlan:
 
     def filing_balances(self) -> DataFrame:
         bal = self.balances().withColumn("e_key", key("entity_id"))
-        return self.requests.select("request_id", "e_key").join(bal, "e_key").select(
+        return self.filings.select("request_id", "e_key").join(bal, "e_key").select(
             "request_id",
             money_text("opening").alias("opening_text"),
             money_text("closing").alias("closing_text"),
@@ -208,7 +210,7 @@ class ReportPlan:
     def filing_rows(self) -> DataFrame:
         """Transaction rows of every request, numbered in filing order."""
         line_number = F.when(F.col("line_no").rlike("^[0-9]+$"), F.col("line_no").try_cast("decimal(38,0)"))
-        rows = self.request_lines().withColumns({"_line_num": line_number, "_non_numeric": line_number.isNull()})
+        rows = self.request_lines("filing").withColumns({"_line_num": line_number, "_non_numeric": line_number.isNull()})
         ordered = ordinals_within(
             rows, ["request_id"], ["statement_no", "_non_numeric", "_line_num", "row_no", "batch_id"], "ordinal"
         )
@@ -235,7 +237,7 @@ class ReportPlan:
             return F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)").cast("string")
 
         return (
-            self.requests.join(per_month, ["e_key", "p_key"], "left")
+            self.filings.join(per_month, ["e_key", "p_key"], "left")
             .join(per_entity, "e_key", "left")
             .select(
                 "request_id",

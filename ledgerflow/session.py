@@ -72,3 +72,8 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
     # An explicit schema keeps partition values such as '0001' as text.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def spark_host(spark: SparkSession) -> str:
+    """The machine that runs the job's driver, or the cluster's master if Spark does not say."""
+    return spark.sparkContext.getConf().get("spark.driver.host", spark.sparkContext.master)

@@ -5,7 +5,8 @@ Layout under one root folder:
 ``ledger/``           ledger lines partitioned by ``period`` and ``entity_id``
 ``clients/``          the client register, appended to
 ``balances/``         opening and closing balances, rewritten after each load
-``error_log/``        log rows of rejected batches, appended to
+``error_entries/``    one entry for each rejected batch, appended to
+``error_log/``        the entries' details, appended to
 
 A load replaces whole company-months with dynamic partition overwrite, so
 months it does not touch keep their files. Every write is idempotent: months
@@ -54,6 +55,19 @@ BALANCE_SCHEMA = "entity_id string, opening decimal(19,4), closing decimal(19,4)
 ERROR_SCHEMA = "error_id bigint, batch_id bigint, rule string, detail string, run_user string"
 
 
+ENTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("error_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("run_user", T.StringType()),
+        T.StructField("run_host", T.StringType()),
+        T.StructField("detail_count", T.LongType()),
+    ]
+)
+
+
 class LedgerStore:
     """Read and write the tables of one ledger store."""
 
@@ -65,8 +79,9 @@ class LedgerStore:
         return f"{self.root}/{table}"
 
     def _exists(self, table: str) -> bool:
+        """Whether a write of the table was ever completed; a folder that a stopped write left does not count."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
@@ -89,6 +104,9 @@ class LedgerStore:
     def error_log(self) -> DataFrame:
         return self._read("error_log", ERROR_SCHEMA)
 
+    def entries(self) -> DataFrame:
+        return self._read("error_entries", ENTRY_SCHEMA)
+
     def has_clients(self) -> bool:
         return self._exists("clients")
 
@@ -127,6 +145,13 @@ class LedgerStore:
         balances.select("entity_id", "opening", "closing").write.parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path("balances"))
 
+    def append_entries(self, entries: DataFrame) -> None:
+        """Append the parent entries of batches that have none yet; entries already stored stay as they are."""
+        logged = self.entries().select("batch_id")
+        entries.join(logged, "batch_id", "left_anti").select(*(f.name for f in ENTRY_SCHEMA.fields)).write.mode("append").parquet(
+            self.path("error_entries")
+        )
+
     def append_errors(self, errors: DataFrame) -> None:
         """Append log rows of batches not logged yet, so a repeated load logs each batch once."""
         logged = self.error_log().select("batch_id").distinct()

@@ -18,6 +18,7 @@ INPUT_TABLES = (
     "client_addresses",
     "client_register",
     "opening_balances",
+    "booked_balances",
     "form_versions",
     "filing_requests",
 )
