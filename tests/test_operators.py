@@ -61,3 +61,11 @@ def test_components_on_numbers(spark):
     got = {r.node: r.component for r in connected_components(df).select("node", "component").collect()}
     assert got == {5: 3, 3: 3, 9: 3, 2: 2, 7: 7, 8: 7}
     assert connected_components(df).filter(F.col("node") == 2).count() == 1
+
+
+def test_components_of_a_path_whose_ends_meet_last(spark):
+    n = 1000
+    edges = spark.createDataFrame([(0, n)] + [(i, i - 1) for i in range(n, 1, -1)] + [(5000, 5000), (None, 7)], "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == n + 2
+    assert {r.component for r in found if r.node != 5000} == {0}
