@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NEVER_SHOWN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist".split())
+NEVER_SHOWN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -83,7 +83,7 @@ class TreeBuilder(HTMLParser):
             self._close(*CLOSES[tag])
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, CELL_LIMIT)
-        if self.open[-1].tag == "head" and tag not in NEVER_SHOWN | VOID | {"title"}:
+        if self.open[-1].tag == "head" and tag not in NEVER_SHOWN | VOID:
             self.open.pop()  # the head ends at the first element that belongs to the body
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self._push(Element("tr"))

@@ -145,7 +145,7 @@ def _neighbour_labels(nodes: Candidates, labels: np.ndarray) -> np.ndarray:
     a, b = nodes.links.T
     np.add.at(counts, (a, nodes.link_kind, labels[b]), 1)
     np.add.at(counts, (b, nodes.link_kind, labels[a]), 1)
-    return counts.reshape(len(labels), -1)
+    return counts.reshape(len(labels), 2 * LABELS)
 
 
 def learn(nodes: Candidates, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
