@@ -187,7 +187,8 @@ def _links(texts: DataFrame, signed: DataFrame, size: int, percent: int) -> Data
         .select("bucket", "n")
     )
     placed = materialize(places.join(shared, "bucket"), "buckets")
-    wanted = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # A merge join at every size: the candidates are a share of the corpus, not a table to broadcast.
+    wanted = texts.join(placed.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     wanted = materialize(wanted, "candidate-texts")
     sized = placed.join(wanted.select("doc_id", F.length("text").alias("chars")), "doc_id")
     blocks = (
