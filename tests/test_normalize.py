@@ -91,3 +91,10 @@ def test_addresses(spark):
                                            ("XML", "filing")])
 def test_output_kind(spark, kind, expected):
     assert _one(spark, N.output_kind, [kind]) == [expected]
+
+
+def test_a_final_line_break_makes_text_unreadable(spark):
+    for end in ("\n", "\r"):
+        assert _one(spark, N.amount, ["12,5" + end]) == [None]
+        assert _one(spark, N.period_is_valid, ["202403" + end]) == [False]
+    assert _one(spark, N.date, ["2024-03-4", "2024-03-04", "4.3.2024\n"]) == [None, D(2024, 3, 4), None]
