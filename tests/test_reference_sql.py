@@ -28,11 +28,11 @@ def _duck(folder, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "../odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_sql(spark, data_root, name, folder_name):
-    folder = os.path.normpath(os.path.join(data_root, folder_name if folder_name != "../odd" else "odd"))
+    folder = os.path.normpath(os.path.join(data_root, folder_name))
     if not os.path.isdir(folder):
-        folder = os.path.join(data_root, "sf0.01")
+        pytest.skip(f"no folder {folder_name}")
     got = sorted((tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
     assert got == _duck(folder, QUERIES[name])
