@@ -79,9 +79,12 @@ class LedgerStore:
         return f"{self.root}/{table}"
 
     def _exists(self, table: str) -> bool:
-        """Whether a write of the table was ever completed; a folder that a stopped write left does not count."""
+        """Whether a write of the table was ever completed; a folder that a stopped write left does not count.
+
+        The ledger's months are moved into place one by one, without a marker for the whole table.
+        """
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
+        p = jvm.org.apache.hadoop.fs.Path(self.path(table) if table == "ledger" else f"{self.path(table)}/_SUCCESS")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 

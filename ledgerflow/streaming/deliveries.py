@@ -23,6 +23,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans import analytics
@@ -102,15 +103,22 @@ class DeliveryStream:
         """The latest version of the month totals."""
         if not self._exists("totals"):
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        versions = self.spark.read.parquet(self._path("totals"))
-        latest = versions.agg(F.max("version")).first()[0]
-        return versions.filter(F.col("version") == latest).drop("version")
+        versions = self._total_versions()
+        return versions.filter(F.col("version") == self._latest_version()).drop("version")
+
+    def _total_versions(self) -> DataFrame:
+        return self.spark.read.schema(f"{TOTALS_SCHEMA}, version int").parquet(self._path("totals"))
+
+    def _latest_version(self) -> int:
+        """-1 before the first month has a total."""
+        latest = self._total_versions().agg(F.max("version")).first()[0] if self._exists("totals") else None
+        return -1 if latest is None else latest
 
     def _staged(self, kind: str) -> DataFrame | None:
         name = f"staged/{kind}"
         if kind not in self._schemas or not self._exists(name):
             return None
-        schema = self._schemas[kind].add("arrival_month", "string")
+        schema = StructType([*self._schemas[kind].fields, StructField("arrival_month", StringType())])
         return self.spark.read.schema(schema).parquet(self._path(name)).drop("arrival_month")
 
     # ---- micro-batch logic ----------------------------------------------------------
@@ -198,9 +206,8 @@ class DeliveryStream:
         if self.post:
             plan = LedgerPlan(checks, self.statics.client_register, self.statics.opening_balances)
             plan = plan_for_store(plan, self.store)
-            before = materialize(self._month_keys(), "stream-months-before")
             load_batches(plan, self.store)
-            self._update_totals(before)
+            self._update_totals()
         else:
             self.store.append_errors(checks.error_log())
         checks.outcomes().write.mode("append").parquet(self._path("outcomes"))
@@ -208,10 +215,13 @@ class DeliveryStream:
     def _month_keys(self) -> DataFrame:
         return self.store.ledger().groupBy("period", "entity_id").agg(F.max("batch_id").alias("batch_id"))
 
-    def _update_totals(self, before: DataFrame) -> None:
-        """Recompute totals of the months whose supplying batch changed, keep the rest."""
+    def _update_totals(self) -> None:
+        """Recompute totals of the months that another batch supplies than the totals know, keep the rest.
+
+        A stop between load and totals leaves such months behind, and the next micro-batch finds them.
+        """
         after = self._month_keys()
-        touched = after.join(before, ["period", "entity_id", "batch_id"], "left_anti").select("period", "entity_id")
+        touched = after.join(self.totals(), ["period", "entity_id", "batch_id"], "left_anti").select("period", "entity_id")
         fresh = (
             self.store.ledger()
             .join(touched, ["period", "entity_id"], "left_semi")
@@ -223,9 +233,7 @@ class DeliveryStream:
             )
         )
         kept = self.totals().join(touched, ["period", "entity_id"], "left_anti")
-        version = 0 if not self._exists("totals") else (
-            self.spark.read.parquet(self._path("totals")).agg(F.max("version")).first()[0] + 1
-        )
+        version = self._latest_version() + 1
         kept.unionByName(fresh).withColumn("version", F.lit(version)).write.mode("append").partitionBy(
             "version"
         ).parquet(self._path("totals"))
