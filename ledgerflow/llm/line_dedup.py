@@ -3,13 +3,14 @@
 1. Every line long enough to matter is cut into shingles: the eight characters
    from each beginning of a word on. In a line with hardly any spaces every character begins one.
    One aggregate over shingles gives each distinct line a MinHash signature of
-   16 values, so equal lines are one row from here on however often they occur.
-2. Eight bands of three values each put similar lines into common buckets. At
-   a similarity of 0.8 about one pair in 200 shares none, at 0.9 one in 20,000.
-3. Each line is first compared with the smallest line of its buckets, on its
-   full set of shingles. Confirmed pairs form components. Only lines of one
-   bucket that are still apart are then compared with each other, unless their
-   signatures differ too much.
+   24 values, so equal lines are one row from here on however often they occur.
+2. Twelve bands of four values each put similar lines into common buckets. At
+   a similarity of 0.8 about nine pairs in 1,000 share none, at 0.9 one in 7,000.
+   Lines that are not similar hardly ever meet.
+3. Each line is first compared with the smallest line of each of its buckets,
+   on full sets of shingles. Confirmed pairs form components. Only lines of
+   one bucket that are still apart are then compared with each other, and of
+   these comparisons only the components that they join are kept.
 4. Components are joined by union-find, and of each component one line stays:
    the first in the document with the smallest id.
 
@@ -19,8 +20,6 @@ that form identifies a line.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +32,9 @@ SIMILARITY = 0.8
 # Each match captures a shingle at the beginning of a word and moves on past that word, or past one character.
 _BY_WORD = f"(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]+"
 _BY_CHARACTER = f"(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]"
-VALUES = 16
-# Each band's three values; no two bands have more than one in common.
-BANDS = tuple((2 * band, 2 * band + 1, (2 * band + 5) % VALUES) for band in range(VALUES // 2))
-# Of the 64 bits that sketch a signature, how many may differ between lines worth comparing. Equal
-# values agree in four bits; lines of similarity 0.8 differ in 6 on average and in over 24 practically never.
-SKETCH_BITS = 24
+VALUES = 24
+# Each band's four values; no two bands have more than one in common.
+BANDS = tuple(tuple((2 * band + step) % VALUES for step in (0, 1, 4, 9)) for band in range(VALUES // 2))
 
 
 def _anchor(number: int) -> int:
@@ -65,10 +61,10 @@ def _shingles() -> Column:
     return F.when(F.length("line") > 25 * (spaces + 1), by_character).otherwise(by_word)
 
 
-def _occurrences(lines: DataFrame) -> DataFrame:
+def _occurrences(places: DataFrame) -> DataFrame:
     """A row for each distinct line: ``key``, the smallest ``doc_id`` and whether it is found ``again``."""
     return (
-        lines.select("doc_id", F.xxhash64("line").alias("key"), F.xxhash64("doc_id", "at").alias("place"))
+        places.select("doc_id", "key", F.xxhash64("doc_id", "at").alias("place"))
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), (F.min("place") != F.max("place")).alias("again"))
     )
@@ -80,19 +76,14 @@ def _signatures(lines: DataFrame) -> DataFrame:
     A value is the shingle hash nearest to a fixed random number, by exclusive or.
     """
     return (
-        lines.select(F.xxhash64("line").alias("key"), F.explode_outer(_shingles()).alias("shingle"))
+        lines.select(F.xxhash64("line").alias("key"), _shingles().alias("shingles"))  # the key once a line, not once a shingle
+        .select("key", F.explode_outer("shingles").alias("shingle"))
         .select("key", F.xxhash64("shingle").alias("h"))
         .groupBy("key")
         .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(_anchor(k)))).alias(f"v{k}") for k in range(VALUES)))
     )
 
 
-def _sketch() -> Column:
-    """Four bits of each of the signature's values."""
-    parts = (F.shiftleft(F.xxhash64(f"v{k}").bitwiseAND(F.lit(15)), 4 * k) for k in range(VALUES))
-    return reduce(lambda a, b: a.bitwiseOR(b), parts)
-
-
 def _alike(x: str, y: str) -> Column:
     """Whether two sets of shingles share at least ``SIMILARITY`` of what they hold."""
     common = F.size(F.array_intersect(x, y))
@@ -102,9 +93,9 @@ def _alike(x: str, y: str) -> Column:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``(key, component)`` for every distinct line that resembles another."""
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"v{k}" for k in band)) for n, band in enumerate(BANDS)))
-    signed = materialize(_signatures(lines), "line-signatures")
-    placed = signed.select("key", _sketch().alias("sketch"), F.explode(keys).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("key").alias("least")).filter("members > 1")
+    signed = materialize(_signatures(lines).select("key", keys.alias("buckets")), "line-signatures")
+    placed = signed.select("key", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most")).filter("least != most")
     placed = materialize(placed.join(shared.select("bucket", "least"), "bucket"), "line-buckets")
     sets = (
         lines.select(F.xxhash64("line").alias("key"), "line")
@@ -114,45 +105,52 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     )
     sets = materialize(sets, "line-shingles")
 
-    nearest = placed.filter("key != least").groupBy("key").agg(F.min("least").alias("least"))
-    links = (
-        nearest.join(sets, "key")
-        .join(sets.select(F.col("key").alias("least"), F.col("shingles").alias("others")), "least")
-        .filter(_alike("shingles", "others"))
-        .select(F.col("key").alias("src"), F.col("least").alias("dst"))
-    )
-    links = materialize(links, "line-links")
+    links = materialize(_confirmed(placed.filter("key != least").select("key", "least").distinct(), sets), "line-links")
     part = placed.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", "sketch", F.coalesce("component", "key").alias("component")
+        "bucket", "key", F.coalesce("component", "key").alias("component")
     )
     apart = part.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    part = materialize(part.join(apart.select("bucket"), "bucket").join(sets, "key"), "line-buckets")
+    part = materialize(part.join(apart.select("bucket"), "bucket").join(sets, "key"), "line-apart")
     a, b = part.alias("a"), part.alias("b")
-    unlike = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
-    left = a.join(
-        b,
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (unlike <= SKETCH_BITS)
-        & _alike("a.shingles", "b.shingles"),
-    ).select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))
+    left = (
+        a.join(
+            b,
+            (F.col("a.bucket") == F.col("b.bucket"))
+            & (F.col("a.component") < F.col("b.component"))
+            & _alike("a.shingles", "b.shingles"),
+        )
+        .select(F.col("a.component").alias("src"), F.col("b.component").alias("dst"))
+        .distinct()
+    )
     return connected_components(links.union(left)).withColumnRenamed("node", "key")
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of ``pairs(key, least)`` those that are alike, as links ``(src, dst)``."""
+    others = sets.select(F.col("key").alias("least"), F.col("shingles").alias("others"))
+    return (
+        pairs.join(sets, "key")
+        .join(others, "least")
+        .filter(_alike("shingles", "others"))
+        .select(F.col("key").alias("src"), F.col("least").alias("dst"))
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, dropped)``: for each document that loses lines their places, counted from 0."""
     lines = _lines(docs)
+    places = materialize(lines.select("doc_id", "at", F.xxhash64("line").alias("key")), "line-places")
     groups = similar_lines(lines)
     # Only lines that occur again, in this form or a similar one, can be dropped.
     repeated = (
-        _occurrences(lines)
+        _occurrences(places)
         .join(groups, "key", "left")
         .filter("again OR component IS NOT NULL")
         .select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     )
     first = repeated.groupBy("component").agg(F.min("doc_id").alias("first_doc"))
     repeated = materialize(repeated.drop("doc_id").join(first, "component"), "repeated-lines")
-    found = lines.select("doc_id", "at", F.xxhash64("line").alias("key")).join(repeated, "key")
+    found = places.join(repeated, "key")
     found = materialize(found.select("doc_id", "at", "component", "first_doc"), "repeats")
     stays = found.filter("doc_id = first_doc").groupBy("component").agg(F.min("at").alias("first_at"))
     return (
