@@ -1,16 +1,20 @@
 """Fuzzy removal of lines that repeat across a corpus, with DataFrame functions only.
 
 1. Every line long enough to matter is cut into shingles: the eight characters
-   from each beginning of a word on. In a line with hardly any spaces every character begins one.
+   from each beginning of a word on, as far as three words reach. In a line with hardly any spaces every
+   character begins one.
    One aggregate over shingles gives each distinct line a MinHash signature of
    24 values, so equal lines are one row from here on however often they occur.
 2. Twelve bands of four values each put similar lines into common buckets. At
    a similarity of 0.8 about nine pairs in 1,000 share none, at 0.9 one in 7,000.
    Lines that are not similar hardly ever meet.
 3. Each line is first compared with the smallest line of each of its buckets,
-   on full sets of shingles. Confirmed pairs form components. Only lines of
-   one bucket that are still apart are then compared with each other, and of
-   these comparisons only the components that they join are kept.
+   on full sets of shingles, and where that leaves several components, with a
+   few more that are drawn by hash. Only lines of one bucket that are still
+   apart after that are compared with each other, and of
+   these comparisons only the components that they join are kept. Large
+   buckets are cut into blocks, and each pair of blocks is work of its own.
+   Bitmaps of the sets rule out most pairs before the sets are looked at; they never rule out a similar one.
 4. Components are joined by union-find, and of each component one line stays:
    the first in the document with the smallest id.
 
@@ -20,6 +24,8 @@ that form identifies a line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +35,12 @@ from ledgerflow.session import materialize
 SHINGLE = 8
 MIN_CHARS = 20
 SIMILARITY = 0.8
-# Each match captures a shingle at the beginning of a word and moves on past that word, or past one character.
-_BY_WORD = f"(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]+"
+# Each match captures a shingle and moves on by one character.
 _BY_CHARACTER = f"(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]"
 VALUES = 24
+BITMAPS = 4  # of 64 bits each
+BLOCK_ROWS = 256
+DRAWN = 8  # lines of a bucket that all others are compared with before the rest are compared with each other
 # Each band's four values; no two bands have more than one in common.
 BANDS = tuple(tuple((2 * band + step) % VALUES for step in (0, 1, 4, 9)) for band in range(VALUES // 2))
 
@@ -49,16 +57,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     return (  # the outer form of explode: the inner one would split every text twice, to look for empty arrays first
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode_outer(F.split(text, "\n")).alias("at", "raw"))
+        .filter(F.length(F.trim("raw")) >= MIN_CHARS)
         .select("doc_id", "at", F.lower(F.trim("raw")).alias("line"))
-        .filter(F.length("line") >= MIN_CHARS)
     )
 
 
-def _shingles() -> Column:
-    """The shingles of ``line``."""
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    by_word, by_character = (F.regexp_extract_all("line", F.lit(p), F.lit(1)) for p in (_BY_WORD, _BY_CHARACTER))
-    return F.when(F.length("line") > 25 * (spaces + 1), by_character).otherwise(by_word)
+def _runs(lines: DataFrame) -> DataFrame:
+    """``(key, runs)`` for ``lines(line)``: from each word on, up to three words, which begin with a shingle."""
+    words = lines.select("line", F.split("line", " ").alias("words"))
+    sparse = F.length("line") > 25 * F.size("words")
+    pieces = F.when(sparse, F.regexp_extract_all("line", F.lit(_BY_CHARACTER), F.lit(1))).otherwise(F.col("words"))
+    cut = words.select(F.xxhash64("line").alias("key"), pieces.alias("a"))
+    b, c = (F.slice("a", start, F.size("a")).alias(name) for start, name in ((2, "b"), (3, "c")))
+    return cut.select("key", F.arrays_zip("a", b, c).alias("runs"))
+
+
+def _shingle(run: Column) -> Column:
+    """The hash of a run's shingle."""
+    return F.xxhash64(F.substring(F.concat_ws(" ", run["a"], run["b"], run["c"]), 1, SHINGLE))
 
 
 def _occurrences(places: DataFrame) -> DataFrame:
@@ -76,9 +92,9 @@ def _signatures(lines: DataFrame) -> DataFrame:
     A value is the shingle hash nearest to a fixed random number, by exclusive or.
     """
     return (
-        lines.select(F.xxhash64("line").alias("key"), _shingles().alias("shingles"))  # the key once a line, not once a shingle
-        .select("key", F.explode_outer("shingles").alias("shingle"))
-        .select("key", F.xxhash64("shingle").alias("h"))
+        _runs(lines)
+        .select("key", F.explode_outer("runs").alias("run"))
+        .select("key", _shingle(F.col("run")).alias("h"))
         .groupBy("key")
         .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(_anchor(k)))).alias(f"v{k}") for k in range(VALUES)))
     )
@@ -90,6 +106,21 @@ def _alike(x: str, y: str) -> Column:
     return common * (1 + SIMILARITY) >= SIMILARITY * (F.size(x) + F.size(y))
 
 
+def _bitmaps() -> list[Column]:
+    """For each element of ``shingles`` one bit is set, in one of the bitmaps."""
+    bit = "if(shiftright(h, 6) & {last} = {at}, shiftleft(1L, cast(h & 63 AS int)), 0L)"
+    return [
+        F.expr(f"aggregate(shingles, 0L, (bits, h) -> bits | {bit.format(last=BITMAPS - 1, at=at)})").alias(f"bits{at}")
+        for at in range(BITMAPS)
+    ]
+
+
+def _may_be_alike(a: str, b: str) -> Column:
+    """False only for sets that are not alike: each bit that differs stands for an element that only one of them has."""
+    differ = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}"))) for k in range(BITMAPS)))
+    return differ * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col(f"{a}.n") + F.col(f"{b}.n")) + 1e-6
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``(key, component)`` for every distinct line that resembles another."""
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"v{k}" for k in band)) for n, band in enumerate(BANDS)))
@@ -97,27 +128,43 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     placed = signed.select("key", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most")).filter("least != most")
     placed = materialize(placed.join(shared.select("bucket", "least"), "bucket"), "line-buckets")
-    sets = (
+    wanted = (
         lines.select(F.xxhash64("line").alias("key"), "line")
         .join(placed.select("key").distinct(), "key", "left_semi")
         .dropDuplicates(["key"])
-        .select("key", F.array_distinct(F.transform(_shingles(), lambda shingle: F.xxhash64(shingle))).alias("shingles"))
     )
+    sets = _runs(wanted).select("key", F.array_distinct(F.transform("runs", _shingle)).alias("shingles"))
     sets = materialize(sets, "line-shingles")
 
     links = materialize(_confirmed(placed.filter("key != least").select("key", "least").distinct(), sets), "line-links")
-    part = placed.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component")
+    part = materialize(_apart(placed, links), "line-apart")
+    drawn = part.groupBy("bucket").agg(
+        F.array_distinct(F.array(*(F.min_by(F.struct("key", "component"), F.xxhash64("key", F.lit(k))) for k in range(DRAWN)))).alias("drawn")
+    )
+    pairs = (
+        part.join(drawn, "bucket")
+        .select("key", "component", F.explode("drawn").alias("other"))
+        .filter("component != other.component")
+        .select("key", F.col("other.key").alias("least"))
+        .distinct()
     )
-    apart = part.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    part = materialize(part.join(apart.select("bucket"), "bucket").join(sets, "key"), "line-apart")
-    a, b = part.alias("a"), part.alias("b")
+    links = materialize(links.union(_confirmed(pairs, sets)), "line-links")
+
+    part = _apart(placed, links)
+    marked = sets.select("key", "shingles", F.size("shingles").alias("n"), *_bitmaps())
+    part = part.join(marked, "key")
+    part = materialize(part.withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")), "line-apart")
+    every = F.explode(F.expr("sequence(0, blocks - 1)"))
+    cell = ["bucket", "row", "column"]
+    # The work is in the pairs, not in the bytes by which adaptive execution would join partitions: their number is fixed.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = part.withColumnRenamed("block", "row").withColumn("column", every).repartition(tasks, *cell).alias("a")
+    b = part.withColumnRenamed("block", "column").withColumn("row", every).repartition(tasks, *cell).alias("b")
+    met = reduce(lambda x, y: x & y, (F.col(f"a.{name}") == F.col(f"b.{name}") for name in cell))
     left = (
         a.join(
-            b,
-            (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.component") < F.col("b.component"))
-            & _alike("a.shingles", "b.shingles"),
+            b.hint("merge"),
+            met & (F.col("a.component") < F.col("b.component")) & _may_be_alike("a", "b") & _alike("a.shingles", "b.shingles"),
         )
         .select(F.col("a.component").alias("src"), F.col("b.component").alias("dst"))
         .distinct()
@@ -125,6 +172,16 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return connected_components(links.union(left)).withColumnRenamed("node", "key")
 
 
+def _apart(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``(bucket, key, component, blocks)``: the lines of buckets in which links leave more than one component."""
+    part = placed.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", F.coalesce("component", "key").alias("component")
+    )
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")
+    sizes = part.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks)
+    return part.join(sizes.filter("low != high").select("bucket", "blocks"), "bucket")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of ``pairs(key, least)`` those that are alike, as links ``(src, dst)``."""
     others = sets.select(F.col("key").alias("least"), F.col("shingles").alias("others"))

@@ -177,6 +177,41 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert line not in got[6][0].lower()
 
 
+def test_a_chain_of_edited_lines_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(line_dedup, "DRAWN", 1)
+    rng = random.Random(11)
+    line = words(rng, 80).split(" ")
+    chain = []
+    for at in range(30):  # the first and the last share far less than neighbours do
+        line[2 * at] = words(rng, 1)
+        chain.append(" ".join(line))
+    others = [words(rng, 80) for _ in range(10)]
+    lines = spark.createDataFrame([(x,) for x in chain + others], "line string")
+    got = line_dedup.similar_lines(lines).collect()
+    assert len(got) == len(set(chain)) and len({r.component for r in got}) == 1
+
+
+def test_bitmaps_rule_out_no_similar_lines(spark):
+    rng = random.Random(12)
+    rows = []
+    for at in range(200):
+        own = [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(1, 400))]
+        cut = rng.randint(0, len(own) // 3)
+        rows.append((at, own, own[cut:] + [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(0, 20))]))
+    table = spark.createDataFrame(rows, "id long, x array<long>, y array<long>")
+    a, b = (
+        table.select("id", F.col(name).alias("shingles")).select("id", "shingles", F.size("shingles").alias("n"), *line_dedup._bitmaps()).alias(side)
+        for name, side in (("x", "a"), ("y", "b"))
+    )
+    got = a.join(b, F.col("a.id") == F.col("b.id")).select(
+        F.col("a.id"), line_dedup._may_be_alike("a", "b").alias("may"), line_dedup._alike("a.shingles", "b.shingles").alias("alike")
+    ).collect()
+    brute = {at: len({*x} & {*y}) >= 0.8 * len({*x} | {*y}) - 1e-9 for at, x, y in rows}
+    assert all(r.alike == brute[r.id] and (r.may or not r.alike) for r in got)
+    assert any(r.alike for r in got) and not all(r.may for r in got)
+
+
 def test_tokens_round_trip(docs, texts):
     ranks = queries.rank_file()
     got = {r.doc_id: r for r in tokens.decode(tokens.encode(docs, ranks), ranks).collect()}
