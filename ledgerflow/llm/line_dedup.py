@@ -1,8 +1,7 @@
 """Fuzzy removal of lines that repeat across a corpus, with DataFrame functions only.
 
 1. Every line long enough to matter is cut into shingles: the eight characters
-   from each beginning of a word on, as far as three words reach. In a line with hardly any spaces every
-   character begins one.
+   from each character on, so that no part of a line goes unseen.
    One aggregate over shingles gives each distinct line a MinHash signature of
    24 values, so equal lines are one row from here on however often they occur.
 2. Twelve bands of four values each put similar lines into common buckets. At
@@ -35,8 +34,9 @@ from ledgerflow.session import materialize
 SHINGLE = 8
 MIN_CHARS = 20
 SIMILARITY = 0.8
-# Each match captures a shingle and moves on by one character.
-_BY_CHARACTER = f"(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]"
+PIECE = 64
+# Each match captures a piece and moves on by as many characters as shingles begin in it.
+_PIECES = f"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
 VALUES = 24
 BITMAPS = 4  # of 64 bits each
 BLOCK_ROWS = 256
@@ -62,19 +62,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _runs(lines: DataFrame) -> DataFrame:
-    """``(key, runs)`` for ``lines(line)``: from each word on, up to three words, which begin with a shingle."""
-    words = lines.select("line", F.split("line", " ").alias("words"))
-    sparse = F.length("line") > 25 * F.size("words")
-    pieces = F.when(sparse, F.regexp_extract_all("line", F.lit(_BY_CHARACTER), F.lit(1))).otherwise(F.col("words"))
-    cut = words.select(F.xxhash64("line").alias("key"), pieces.alias("a"))
-    b, c = (F.slice("a", start, F.size("a")).alias(name) for start, name in ((2, "b"), (3, "c")))
-    return cut.select("key", F.arrays_zip("a", b, c).alias("runs"))
+def _pieces(line: str) -> Column:
+    """A line cut into pieces of up to ``PIECE`` shingles, so that finding a place in one never means reading a long line."""
+    return F.regexp_extract_all(line, F.lit(_PIECES), F.lit(1))
 
 
-def _shingle(run: Column) -> Column:
-    """The hash of a run's shingle."""
-    return F.xxhash64(F.substring(F.concat_ws(" ", run["a"], run["b"], run["c"]), 1, SHINGLE))
+def _places(piece: Column | str) -> Column:
+    """Where the shingles of a piece begin."""
+    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
+
+
+def _shingle(piece: Column | str, at: Column | str) -> Column:
+    """The hash of the shingle that begins at a place of a piece."""
+    return F.xxhash64(F.substring(piece, at, SHINGLE))
 
 
 def _occurrences(places: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def _signatures(lines: DataFrame) -> DataFrame:
     A value is the shingle hash nearest to a fixed random number, by exclusive or.
     """
     return (
-        _runs(lines)
-        .select("key", F.explode_outer("runs").alias("run"))
-        .select("key", _shingle(F.col("run")).alias("h"))
+        lines.select(F.xxhash64("line").alias("key"), F.explode_outer(_pieces("line")).alias("piece"))
+        .select("key", "piece", F.explode_outer(_places("piece")).alias("at"))
+        .select("key", _shingle(F.col("piece"), F.col("at")).alias("h"))
         .groupBy("key")
         .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(_anchor(k)))).alias(f"v{k}") for k in range(VALUES)))
     )
@@ -133,7 +133,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         .join(placed.select("key").distinct(), "key", "left_semi")
         .dropDuplicates(["key"])
     )
-    sets = _runs(wanted).select("key", F.array_distinct(F.transform("runs", _shingle)).alias("shingles"))
+    shingles = F.transform(_pieces("line"), lambda piece: F.transform(_places(piece), lambda at: _shingle(piece, at)))
+    sets = wanted.select("key", F.array_distinct(F.flatten(shingles)).alias("shingles"))
     sets = materialize(sets, "line-shingles")
 
     links = materialize(_confirmed(placed.filter("key != least").select("key", "least").distinct(), sets), "line-links")

@@ -200,6 +200,22 @@ def test_bitmaps_rule_out_no_similar_lines(spark):
         cut = rng.randint(0, len(own) // 3)
         rows.append((at, own, own[cut:] + [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(0, 20))]))
     table = spark.createDataFrame(rows, "id long, x array<long>, y array<long>")
+def test_lines_that_differ_late_in_their_words_stay(spark):
+    rng = random.Random(14)
+    links = [f"https://{rng.getrandbits(56):014x}" for _ in range(20)]
+    numbers = [f"customer-number-{rng.randrange(10**6):06d} invoice-number-{rng.randrange(10**6):06d}" for _ in range(20)]
+    rows = [(at, line, "s") for at, line in enumerate(links + numbers)]
+    assert {r.n_dropped_lines for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == {0}
+
+
+def test_every_place_of_a_line_begins_a_shingle(spark):
+    lines = ["".join(chr(0x100 + (7 * at + n) % 5000) for at in range(n)) for n in (20, 64, 71, 72, 73, 135, 136, 700)]
+    made = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_dedup._pieces("line").alias("pieces")).collect()
+    for r in made:
+        got = [piece[at:at + 8] for piece in r.pieces for at in range(len(piece) - 7)]
+        assert got == [r.line[at:at + 8] for at in range(len(r.line) - 7)]
+
+
     a, b = (
         table.select("id", F.col(name).alias("shingles")).select("id", "shingles", F.size("shingles").alias("n"), *line_dedup._bitmaps()).alias(side)
         for name, side in (("x", "a"), ("y", "b"))
