@@ -29,14 +29,13 @@ SAMPLE_ROWS = 2000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(SYMBOLS)] = True
-_CAPITAL = np.zeros(256, dtype=bool)
-_CAPITAL[65:91] = True
-_SMALL = np.zeros(256, dtype=bool)
-_SMALL[97:123] = True
+# By code point: 1 for capital letters, -1 for all other letters, those of scripts without capitals included.
+_CAPITALS = np.zeros(0x110000, dtype=np.int8)
+_CAPITALS[:0x40000] = [x.isalpha() and (1 if x.isupper() else -1) for x in map(chr, range(0x40000))]
 
 
 def _per_text(words: Words, marks: np.ndarray) -> np.ndarray:
-    """How many of the marked bytes each text has."""
+    """The sum of the marks on each text's bytes."""
     sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
     return sums[words.offsets[1:]] - sums[words.offsets[:-1]]
 
@@ -51,6 +50,18 @@ def symbols(words: Words) -> np.ndarray:
     return _per_text(words, _SYMBOL[words.data])
 
 
+def capitals_over_others(words: Words) -> np.ndarray:
+    """Capital letters less all other letters, by text. Each letter is marked on its first byte."""
+    marks = np.where(words.data < 0x80, _CAPITALS[words.data], np.int8(0))
+    at = np.flatnonzero(words.data >= 0xC0)
+    padded = np.append(words.data, np.zeros(3, np.uint8)).astype(np.int32)
+    lead, b, c, d = padded[at], *(padded[at + k] & 0x3F for k in (1, 2, 3))
+    two, three, four = (lead & 0x1F) << 6 | b, (lead & 0xF) << 12 | b << 6 | c, (lead & 7) << 18 | b << 12 | c << 6 | d
+    code = np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))
+    marks[at] = _CAPITALS[np.minimum(code, len(_CAPITALS) - 1)]
+    return _per_text(words, marks)
+
+
 def repeated_words(words: Words, size: int = REPEAT_WINDOW) -> np.ndarray:
     """Words that lie in a window of ``size`` words found twice or more in their text, first occurrence included."""
     hashes, first = shingles_of(words, size)
@@ -92,8 +103,7 @@ def _symbol_ridden(texts: pa.Array) -> np.ndarray:
 
 
 def _shouting(texts: pa.Array) -> np.ndarray:
-    words = words_of(texts)
-    return _per_text(words, _CAPITAL[words.data]) > _per_text(words, _SMALL[words.data])
+    return capitals_over_others(words_of(texts)) > 0
 
 
 def _stuttering(texts: pa.Array) -> np.ndarray:
@@ -118,7 +128,7 @@ RULES: dict[str, Rule] = {
     "too_short": _too_short,  # under 20 words
     "repetitive": _repetitive,  # over 30 % of the words in repeated windows
     "symbol_ridden": _symbol_ridden,  # more than three markup symbols for ten words
-    "shouting": _shouting,  # more capital than small letters
+    "shouting": _shouting,  # more capitals than other letters, in any script
     "stuttering": _stuttering,  # over 30 % of the words equal the word before
     "odd_word_lengths": _odd_word_lengths,  # words under 2 or over 20 characters on average
     "repeated_lines": _repeated_lines,  # over half of the lines repeat earlier ones

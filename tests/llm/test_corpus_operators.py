@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,12 @@ def test_quality_rules_reject_what_they_name(spark):
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False}
 
 
+def test_capitals_are_weighed_against_letters_of_every_script():
+    # Made-up sentences with a Latin abbreviation in them, and one that shouts.
+    texts = ["компания IBM открыла новый офис", "η εταιρεία IBM άνοιξε", "افتتحت شركة IBM مكتبا جديدا", "公司IBM开设了新办公室", "КОМПАНИЯ ОТКРЫЛА офис", "𐐀𐐀𐐀 𐐨", "", "IBM ok"]
+    assert quality_rules.RULES["shouting"](pa.array(texts)).tolist() == [False, False, False, False, True, True, False, True]
+
+
 def test_fingerprints_of_edited_copies(docs, texts):
     got = {r.doc_id: r for r in edit_stability.edit_stability(docs).collect()}
     for i, text in enumerate(texts, 1):
