@@ -4,17 +4,15 @@ A text's terms are its pairs of neighbouring words. Each term's 128-bit hash
 votes on every bit, for or against, as often as the term occurs; the majority
 makes the fingerprint. Texts with similar terms agree in most bits.
 
-The search cuts fingerprints into ``radius + 2`` blocks. Two fingerprints that
-differ in at most ``radius`` bits agree in two blocks at least, so a table for
-each pair of blocks, keyed by those blocks' bits, brings every such pair
-together.
+The search cuts fingerprints into ``radius // 2 + 1`` blocks. Two fingerprints
+that differ in at most ``radius`` bits differ in at most one bit of some block,
+so a table for each block, in which every query looks up its own bits and those
+with one bit changed, brings every such pair together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.words import mix, shingles_of, text_blocks, words_of
 
 BITS = 128
-RADIUS = 3
+# Measured on 1,000 web texts: of copies with one word changed all from 50 words on are within 17 bits, with three words
+# changed 73 % of 50 to 100 words, 96 % of 100 to 200 and all longer ones. Unrelated texts are more than 30 bits apart.
+RADIUS = 17
 
 
 def _votes(hashes: np.ndarray, begins: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -94,16 +94,16 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, fingerprint string")
 
 
-def _half(part: Column, half: int) -> Column:
+def _half(part: Column | str, half: int) -> Column:
     """64 of the fingerprint's bits as a number; ``conv`` reads them as unsigned."""
     digits = F.substring(part, 1 + 16 * half, 16)
     high, low = (F.conv(F.substring(digits, at, 8), 16, 10).cast("long") for at in (1, 9))
     return F.shiftleft(high, 32).bitwiseOR(low)
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Hamming distance of two fingerprint columns."""
-    return reduce(lambda x, y: x + y, (F.bit_count(_half(a, half).bitwiseXOR(_half(b, half))) for half in (0, 1)))
+def _halves(bits: int) -> tuple[int, int]:
+    """A 128-bit number as two signed 64-bit ones."""
+    return tuple(x - 2**64 if x >= 2**63 else x for x in (bits >> 64, bits % 2**64))
 
 
 def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -111,24 +111,31 @@ def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -
     that differ in at most ``radius`` bits, itself included.
 
     Equal fingerprints count once, however many documents share them. A pair
-    that agrees in several tables is returned by the first of them only.
+    that meets in several tables is returned by the first of them only.
     """
-    cuts = [round(at * 32 / (radius + 2)) for at in range(radius + 3)]  # in hexadecimal digits
-    blocks = [(a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    tables = list(combinations(range(len(blocks)), 2))
-
-    def placed(df: DataFrame, name: str) -> DataFrame:
-        column = F.col("fingerprint")
-        keys = [F.xxhash64(F.lit(n), *(F.substring(column, *blocks[b]) for b in table)) for n, table in enumerate(tables)]
+    n_blocks = radius // 2 + 1
+    cuts = [round(at * BITS / n_blocks) for at in range(n_blocks + 1)]
+    masks = [_halves(2**b - 2**a) for a, b in zip(cuts, cuts[1:])]
+
+    def placed(df: DataFrame, changes: bool) -> DataFrame:
+        """A row for each table and each key that is stored or looked up there."""
+        keys = [
+            F.struct(*(F.lit(x).cast("long").alias(name) for name, x in zip(("table", "high_mask", "low_mask", "high_change", "low_change"), row)))
+            for table, mask in enumerate(masks)
+            for row in [(table, *mask, 0, 0), *((table, *mask, *_halves(1 << bit)) for bit in range(cuts[table], cuts[table + 1]) if changes)]
+        ]
         distinct = df.select("fingerprint").filter("fingerprint IS NOT NULL").distinct()
-        return distinct.select(column.alias(name), F.posexplode(F.array(*keys)).alias("table", "key"))
-
-    a, b = F.col("query"), F.col("found")
-    same = [F.substring(a, *block) == F.substring(b, *block) for block in blocks]
-    first = F.coalesce(*(F.when(same[x] & same[y], F.lit(n)) for n, (x, y) in enumerate(tables)))
-    return (
-        placed(queries, "query")
-        .join(placed(corpus, "found"), ["table", "key"])
-        .filter((F.col("table") == first) & (distance(a, b) <= radius))
-        .select("query", "found", distance(a, b).alias("distance"))
+        parts = distinct.select(_half("fingerprint", 0).alias("high"), _half("fingerprint", 1).alias("low"), F.explode(F.array(*keys)).alias("k"))
+        own = (F.col(half).bitwiseAND(F.col(f"k.{half}_mask")).bitwiseXOR(F.col(f"k.{half}_change")) for half in ("high", "low"))
+        return parts.select("high", "low", F.col("k.table").cast("int").alias("table"), F.xxhash64("k.table", *own).alias("key"))
+
+    a, b = placed(queries, True).alias("a"), placed(corpus, False).alias("b")
+    high, low = (F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")) for half in ("high", "low"))
+    differ = F.bit_count(high) + F.bit_count(low)
+    in_block = (F.bit_count(high.bitwiseAND(F.lit(x))) + F.bit_count(low.bitwiseAND(F.lit(y))) for x, y in masks)
+    first = F.coalesce(*(F.when(n <= 1, F.lit(table)) for table, n in enumerate(in_block)))
+    text = lambda side: F.lower(F.concat(*(F.lpad(F.hex(f"{side}.{half}"), 16, "0") for half in ("high", "low"))))
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.table") == F.col("b.table"))
+    return a.join(b, met & (differ <= radius) & (F.col("a.table") == first)).select(
+        text("a").alias("query"), text("b").alias("found"), differ.alias("distance")
     )

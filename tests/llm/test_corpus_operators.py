@@ -118,13 +118,29 @@ def test_fingerprints_of_edited_copies(docs, texts):
     assert got[1].fingerprint == got[8].fingerprint != got[2].fingerprint
 
 
-def test_radius_search_finds_all_pairs(spark):
+@pytest.mark.parametrize("radius", [3, 8, fingerprints.RADIUS])
+def test_radius_search_finds_all_pairs(spark, radius):
     rng = random.Random(3)
     numbers = [rng.getrandbits(128) for _ in range(30)]
-    numbers += [n ^ sum(1 << b for b in rng.sample(range(128), k)) for n in numbers for k in (1, 3, 4)]
+    numbers += [n ^ sum(1 << b for b in rng.sample(range(128), k)) for n in numbers for k in (1, 3, 4, radius, radius + 1)]
     marks = spark.createDataFrame([(f"{n:032x}",) for n in numbers], "fingerprint string")
-    got = {(r.query, r.found, r.distance) for r in fingerprints.within_radius(marks, marks).collect()}
-    assert got == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in numbers for b in numbers if (a ^ b).bit_count() <= 3}
+    got = {(r.query, r.found, r.distance) for r in fingerprints.within_radius(marks, marks, radius).collect()}
+    assert got == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in numbers for b in numbers if (a ^ b).bit_count() <= radius}
+
+
+def test_copies_with_a_few_words_changed_are_within_the_radius():
+    rng = random.Random(13)
+    texts = [" ".join(words(rng, 1) for _ in range(300)) for _ in range(60)]
+    copies = []
+    for text in texts:
+        changed = text.split(" ")
+        for at in rng.sample(range(300), 3):
+            changed[at] = "altered"
+        copies.append(" ".join(changed))
+    made, others = (fingerprints.simhash(pa.array(x)) for x in (texts, copies))
+    near = (1 - fingerprints.likeness(made, others)) * fingerprints.BITS <= fingerprints.RADIUS
+    unrelated = (1 - fingerprints.likeness(made[1:], others[:-1])) * fingerprints.BITS <= fingerprints.RADIUS
+    assert near.mean() > 0.95 and not unrelated.any()
 
 
 def test_personal_data_patterns_and_links(spark):
@@ -184,6 +200,22 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert line not in got[6][0].lower()
 
 
+def test_lines_that_differ_late_in_their_words_stay(spark):
+    rng = random.Random(14)
+    links = [f"https://{rng.getrandbits(56):014x}" for _ in range(20)]
+    numbers = [f"customer-number-{rng.randrange(10**6):06d} invoice-number-{rng.randrange(10**6):06d}" for _ in range(20)]
+    rows = [(at, line, "s") for at, line in enumerate(links + numbers)]
+    assert {r.n_dropped_lines for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == {0}
+
+
+def test_every_place_of_a_line_begins_a_shingle(spark):
+    lines = ["".join(chr(0x100 + (7 * at + n) % 5000) for at in range(n)) for n in (20, 64, 71, 72, 73, 135, 136, 700)]
+    made = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_dedup._pieces("line").alias("pieces")).collect()
+    for r in made:
+        got = [piece[at:at + 8] for piece in r.pieces for at in range(len(piece) - 7)]
+        assert got == [r.line[at:at + 8] for at in range(len(r.line) - 7)]
+
+
 def test_a_chain_of_edited_lines_is_one_group(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 3)
     monkeypatch.setattr(line_dedup, "DRAWN", 1)
@@ -207,22 +239,6 @@ def test_bitmaps_rule_out_no_similar_lines(spark):
         cut = rng.randint(0, len(own) // 3)
         rows.append((at, own, own[cut:] + [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(0, 20))]))
     table = spark.createDataFrame(rows, "id long, x array<long>, y array<long>")
-def test_lines_that_differ_late_in_their_words_stay(spark):
-    rng = random.Random(14)
-    links = [f"https://{rng.getrandbits(56):014x}" for _ in range(20)]
-    numbers = [f"customer-number-{rng.randrange(10**6):06d} invoice-number-{rng.randrange(10**6):06d}" for _ in range(20)]
-    rows = [(at, line, "s") for at, line in enumerate(links + numbers)]
-    assert {r.n_dropped_lines for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == {0}
-
-
-def test_every_place_of_a_line_begins_a_shingle(spark):
-    lines = ["".join(chr(0x100 + (7 * at + n) % 5000) for at in range(n)) for n in (20, 64, 71, 72, 73, 135, 136, 700)]
-    made = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_dedup._pieces("line").alias("pieces")).collect()
-    for r in made:
-        got = [piece[at:at + 8] for piece in r.pieces for at in range(len(piece) - 7)]
-        assert got == [r.line[at:at + 8] for at in range(len(r.line) - 7)]
-
-
     a, b = (
         table.select("id", F.col(name).alias("shingles")).select("id", "shingles", F.size("shingles").alias("n"), *line_dedup._bitmaps()).alias(side)
         for name, side in (("x", "a"), ("y", "b"))
