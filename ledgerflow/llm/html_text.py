@@ -4,12 +4,14 @@ A tree builder closes elements that authors leave open (paragraphs, list
 items, table rows and cells) and opens a row around stray cells. Elements that
 a browser does not show are left out with all they contain: scripts, the page
 head, ``hidden`` elements, and those that a ``style`` attribute or a simple
-style-sheet rule hides. What remains is written with blank lines between
+style-sheet rule hides on an ordinary screen. What remains is written with blank lines between
 paragraphs, markers and indents for lists, and table cells in columns.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -46,11 +48,68 @@ CELL_LIMIT = {"table", "td", "th"}
 # Cells wider than this do not widen their column, so that one long cell cannot pad a whole table.
 WIDEST_COLUMN = 60
 _HIDING = re.compile(r"(?:^|[;\s{])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-_RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")
+_SHOWING = re.compile(r"(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
+# A style sheet's text up to the next brace or semicolon outside of quotes.
+_PART = re.compile(r"""((?:[^{};"']++|"(?:\\.|[^"\\\n])*+"|'(?:\\.|[^'\\\n])*+'|["'])*+)([{};]|$)""", re.S)
 _SIMPLE_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+# An ordinary screen, in CSS pixels, and what its media features say.
+_SIZES = {"width": 1280, "device-width": 1280, "height": 720, "device-height": 720, "aspect-ratio": 16 / 9, "device-aspect-ratio": 16 / 9,
+          "resolution": 1, "-webkit-device-pixel-ratio": 1, "color": 8, "color-index": 0, "monochrome": 0, "grid": 0}
+_SETTINGS = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine", "update": "fast",
+             "scripting": "enabled", "display-mode": "browser", "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference",
+             "prefers-contrast": "no-preference", "forced-colors": "none"}
+_UNITS = {"": 1, "px": 1, "em": 16, "rem": 16, "in": 96, "cm": 96 / 2.54, "mm": 96 / 25.4, "pt": 96 / 72, "dppx": 1, "x": 1, "dpi": 1 / 96, "dpcm": 2.54 / 96}
+_COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "=": operator.eq}
+_NUMBER = re.compile(r"(\d+\.?\d*|\.\d+)\s*(?:/\s*(\d+)|([a-z]*))")
+_INNERMOST = re.compile(r"\(([^()]*)\)")
+
+
+def _size(text: str) -> float:
+    """A number with its unit, or the screen's size of that name; not a number if it is neither."""
+    if match := _NUMBER.fullmatch(text):
+        return float(match[1]) / float(match[2] or 1) if match[2] != "0" and match[3] is None else float(match[1]) * _UNITS.get(match[3], math.nan)
+    return _SIZES.get(text, math.nan)
+
+
+def _has_feature(text: str) -> bool:
+    """Whether an ordinary screen meets what stands in a media query's parentheses; unknown features are not met."""
+    name, colon, value = (x.strip() for x in text.partition(":"))
+    if colon:
+        if name in _SETTINGS:
+            return _SETTINGS[name] == value
+        bare = re.sub(r"^(-webkit-)?(min|max)-", r"\1", name)
+        sign = "=" if bare == name else ">=" if "min-" in name else "<="
+        return _COMPARE[sign](_SIZES.get(bare, math.nan), _size(value))
+    first, *rest = re.split(r"\s*([<>]=?|=)\s*", name)
+    if rest:
+        sides = [_size(side) for side in (first, *rest[1::2])]
+        return all(_COMPARE[sign](a, b) for a, sign, b in zip(sides, rest[::2], sides[1:]))
+    return bool(_SIZES.get(name)) or _SETTINGS.get(name, "none") not in ("none", "no-preference")
+
+
+def _holds(condition: str) -> bool:
+    """A media query whose parentheses are replaced by 1 and 0."""
+    words = condition.split()
+    met = [word in ("1", "all", "screen") for word in words if word not in ("and", "or", "not", "only")]
+    return (any(met) if "or" in words else all(met)) != (words[:1] == ["not"])
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds for an ordinary screen."""
+
+    def judged(match: re.Match) -> str:
+        logical = set(match[1].split()) <= {"0", "1", "and", "or", "not"}
+        return f" {int(_holds(match[1]) if logical else _has_feature(match[1].strip()))} "
+
+    media, n = media.lower(), 1
+    while n:
+        media, n = _INNERMOST.subn(judged, media)
+    return any(map(_holds, media.split(",")))
+
+
 @dataclass(slots=True)
 class Element:
     """An element of the page's tree; children are elements and strings."""
@@ -107,16 +166,39 @@ class TreeBuilder(HTMLParser):
             self._close({tag}, set() if tag in ("table", "body") else CELL_LIMIT - {tag})
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].tag == "style":
+        if self.open[-1].tag == "style" and on_screen(self.open[-1].attrs.get("media") or ""):
             self.style.append(data)
         self.open[-1].children.append(data)
 
 
 def hiding_selectors(sheet: str) -> set[str]:
-    """The tag, class and id selectors of a style sheet whose rules hide what they match."""
+    """The tag, class and id selectors that a style sheet hides on an ordinary screen.
+
+    Of several rules for a selector the last one counts, or the last important one.
+    """
     sheet = re.sub(r"/\*.*?\*/", "", sheet, flags=re.S)
-    rules = (rule for rule in _RULE.finditer(sheet) if _HIDING.search(rule[2]))
-    return {name for rule in rules for part in rule[1].split(",") if _SIMPLE_SELECTOR.fullmatch(name := part.strip())}
+    last: dict[tuple[str, str], tuple[bool, bool]] = {}  # by selector and property: whether it hides, and is important
+    around: list[tuple[bool, list[str] | None]] = [(True, None)]  # blocks: whether they apply, and the selectors they style
+    for match in _PART.finditer(sheet):
+        text = match[1].strip()
+        applies, names = around[-1]
+        if match[2] == "{":
+            if text[:1] == "@":
+                rule = re.match(r"@[\w-]*", text)[0]
+                holds = on_screen(text[len(rule):]) if rule.lower() == "@media" else rule.lower() in ("@layer", "@supports")
+                around.append((applies and holds, names))
+            else:  # a rule inside another one styles only descendants
+                around.append((applies, [] if names is not None else [x for part in text.split(",") if _SIMPLE_SELECTOR.fullmatch(x := part.strip())]))
+            continue
+        if applies and names and (shown := _SHOWING.match(text)):
+            hides = shown[2].lower() in ("none", "hidden", "collapse")
+            for name in names:
+                key = (name, shown[1].lower())
+                if shown[3] or not last.get(key, (False, False))[1]:
+                    last[key] = (hides, bool(shown[3]))
+        if match[2] == "}" and len(around) > 1:
+            around.pop()
+    return {name for (name, _), (hides, _) in last.items() if hides}
 
 
 def is_hidden(element: Element, selectors: set[str]) -> bool:

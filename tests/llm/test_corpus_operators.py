@@ -268,6 +268,17 @@ def test_visible_text():
     assert html_text.visible_text("") == "" and html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_style_rules_hide_only_where_their_media_condition_holds():
+    sheet = """@charset "a{b"; @media print { .article { display: none } p { color: red } } @media (max-width: 600px) { .wide { display: none } }
+    @media screen and (min-width: 40em) { .narrow { display: none; } .late { display: block } } .late { color: red }
+    @media not all and (width < 900px), print { .either { visibility: hidden } } @supports (display: grid) { @media print { #no { display: none } } }
+    .gone { color: red; display: none } @keyframes x { from { display: none } } .a { @media print { display: none } }"""
+    assert html_text.hiding_selectors(sheet) == {".narrow", ".either", ".gone"}
+    assert html_text.hiding_selectors(".menu{display:none}@media(min-width:768px){.menu{display:flex}}.x{display:none!important}.x{display:block}") == {".x"}
+    page = "<style media=print>p{display:none}</style><style>@media print{.article{display:none}}</style><p class=article>text"
+    assert html_text.visible_text(page) == "text"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, day, tag, url="http://www.Example.com/a#x", body=""):
         status = "200 OK" if kind == "response" else "304 Not Modified"
