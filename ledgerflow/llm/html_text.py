@@ -22,7 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NEVER_SHOWN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+NEVER_SHOWN = frozenset("head title script style template noscript iframe object audio video canvas datalist "
+                        "annotation annotation-xml mphantom defs desc metadata symbol clippath mask marker pattern".split())
+# Parts of drawings and formulas that stand apart on the page though nothing separates them in the source.
+APART = frozenset("text mfrac mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -155,7 +158,10 @@ class TreeBuilder(HTMLParser):
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the closing slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # The closing slash means nothing in HTML, but ends elements of drawings and formulas.
+        if tag not in VOID and any(x.tag in ("svg", "math") for x in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -294,6 +300,7 @@ def visible_text(html: str) -> str:
                 continue
             if tag in BLOCKS:
                 page.block(2 if tag in SPACED and not lists else 1)
+            page.space |= tag in APART
             if tag in ("ul", "ol"):
                 lists.append([tag, 0, page.indent])
                 page.indent += "  " * (len(lists) > 1)
@@ -311,7 +318,10 @@ def visible_text(html: str) -> str:
                 pages.append((page, lists))
                 page, lists = Page(), []
             todo.append((False, node))
-            todo.extend((True, child) for child in reversed(node.children))
+            for child in reversed(node.children):
+                todo.append((True, child))
+                if tag == "mfrac":
+                    todo.append((True, " "))
             continue
         if tag in ("ul", "ol"):
             page.indent = lists.pop()[2]
@@ -329,6 +339,7 @@ def visible_text(html: str) -> str:
                 page.write(line)
         if tag in BLOCKS:
             page.block(2 if tag in SPACED and not lists else 1)
+        page.space |= tag in APART
     return page.text()
 
 

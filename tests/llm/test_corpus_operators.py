@@ -279,6 +279,12 @@ def test_style_rules_hide_only_where_their_media_condition_holds():
     assert html_text.visible_text(page) == "text"
 
 
+def test_formulas_and_labels_of_drawings_are_shown():
+    page = """<p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math> holds
+    <p><svg><title>no</title><defs/><desc>no</desc><defs><text>no</text></defs><rect/><text>left</text><text>right</text></svg> end"""
+    assert html_text.visible_text(page) == "so x= 1 2 holds\n\nleft right end"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, day, tag, url="http://www.Example.com/a#x", body=""):
         status = "200 OK" if kind == "response" else "304 Not Modified"
