@@ -9,8 +9,10 @@ can be part of such data:
 - a word's own features (which signs it has, how many digits, its neighbours)
   say how it looks;
 - chain links tie it to the candidate before it;
-- skip links tie it to earlier words of the same document with the same or
-  nearly the same characters, however far away.
+- skip links tie all words of a document with the same characters, and all
+  forms of the same number, to one of them, however far away: to the first
+  inside a pattern's match if there is one. Numbers written in groups of
+  digits count as a whole.
 
 Loopy message passing over these links settles the labels of a document
 together. Words inside a pattern's match are fixed to its kind; others are
@@ -33,6 +35,13 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 3000
 MESSAGE_ROUNDS = 8
 SURE = 0.9
+# Kinds of links.
+NEXT, SAME_WORD, SAME_NUMBER = range(3)
+LINK_KINDS = 3
+# Added to what is learned: the sample counts forms that no pattern accepts as no personal data, and so underrates these links.
+SAME_NUMBER_WEIGHT = 4.0
+# Digits by which forms of a number are found, and the most that a number in groups has.
+LAST_DIGITS, MOST_DIGITS = 7, 19
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
@@ -77,6 +86,23 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _same_in_groups(run: list[tuple[int, str]], numbers: dict[str, tuple[int, str]]) -> Iterator[tuple[int, int]]:
+    """``(word, first word of the match)`` for neighbouring groups of digits that together are a match's number, or its end."""
+    for stop in range(2, len(run) + 1):
+        joined, begin, anchor = "", 0, None
+        for at in range(stop - 1, -1, -1):
+            joined = run[at][1] + joined
+            if len(joined) > MOST_DIGITS:
+                break
+            if len(joined) >= LAST_DIGITS:
+                node, whole = numbers.get(joined[-LAST_DIGITS:], (None, ""))
+                if not whole.endswith(joined):
+                    break
+                begin, anchor = at, node
+        if anchor is not None:
+            yield from ((node, anchor) for node, _ in run[begin:stop])
+
+
 class Candidates:
     """The words of a batch of texts that the field labels, with their features and links."""
 
@@ -88,11 +114,13 @@ class Candidates:
         self.end: list[int] = []
         fixed: list[int] = []
         rows: list[list[int]] = []
-        chain: list[tuple[int, int]] = []
-        skip: list[tuple[int, int]] = []
+        links: dict[tuple[int, int], int] = {}
         for number, text in enumerate(texts):
-            latest: dict[str, int] = {}
+            places: dict[tuple[int, str], list[int]] = {}
+            numbers: dict[str, tuple[int, str]] = {}  # of matches: first word and digits, by last digits
+            groups: list[list[tuple[int, str]]] = [[]]  # runs of neighbouring groups of digits outside of matches
             before = -99
+            last = None
             own = sorted((start, end, kind) for kind, start, end in spans[number])
             at = 0
             for match in _CANDIDATE.finditer(text):
@@ -117,35 +145,49 @@ class Candidates:
                     digits > 19, any(map(str.isalpha, word)), near, "=" in raw or "/" in raw,
                 ])
                 if near:
-                    chain.append((node - 1, node))
+                    links[node - 1, node] = NEXT
                 before = start + len(word)
                 self.doc.append(number)
                 self.start.append(start)
                 self.end.append(before)
-                keys = {word.lower()}
-                if digits >= 7:
-                    keys.add(_NOT_DIGIT.sub("", word)[-7:])  # the same number with or without its first digits
-                for key in keys:
-                    if key in latest:
-                        skip.append((latest[key], node))
-                    latest[key] = node
+                places.setdefault((SAME_WORD, word.lower()), []).append(node)
+                if digits >= LAST_DIGITS:  # the same number with or without its first digits
+                    places.setdefault((SAME_NUMBER, _NOT_DIGIT.sub("", word)[-LAST_DIGITS:]), []).append(node)
+                if inside and KINDS[own[at][2]] in ("card", "phone") and own[at] != last:
+                    last = own[at]
+                    whole = _NOT_DIGIT.sub("", text[last[0]:last[1]])
+                    numbers.setdefault(whole[-LAST_DIGITS:], (node, whole))
+                    if digits < LAST_DIGITS:
+                        places.setdefault((SAME_NUMBER, whole[-LAST_DIGITS:]), []).append(node)
+                if inside or not near or not digits or rows[-1][1] or rows[-1][13]:
+                    groups.append([])
+                if not inside and digits and not rows[-1][1] and not rows[-1][13]:
+                    groups[-1].append((node, _NOT_DIGIT.sub("", word)))
+            for (kind, _), nodes in places.items():
+                anchor = next((node for node in nodes if fixed[node]), nodes[0])
+                links |= {(min(anchor, node), max(anchor, node)): kind for node in nodes if node != anchor}
+            for run in groups if numbers else ():
+                for node, anchor in _same_in_groups(run, numbers):
+                    links[min(anchor, node), max(anchor, node)] = SAME_NUMBER
         self.fixed = np.array(fixed, dtype=np.int64)
         self.features = np.array(rows, dtype=np.float64).reshape(-1, self.FEATURES)
-        links = sorted({(a, b): kind for kind, pairs in ((0, chain), (1, skip)) for a, b in pairs}.items())
-        self.links = np.array([pair for pair, _ in links], dtype=np.int64).reshape(-1, 2)
-        self.link_kind = np.array([kind for _, kind in links], dtype=np.int64)
+        self.links = np.array(list(links), dtype=np.int64).reshape(-1, 2)
+        self.link_kind = np.array(list(links.values()), dtype=np.int64)
 
 
 LABELS = len(KINDS) + 1
 
 
 def _neighbour_labels(nodes: Candidates, labels: np.ndarray) -> np.ndarray:
-    """How many chain and skip neighbours of each label every node has."""
-    counts = np.zeros((len(labels), 2, LABELS))
+    """How many neighbours of each label every node has by each kind of link; more than four count as four.
+
+    Without that limit a word with hundreds of repetitions would make the steps of learning overshoot.
+    """
+    counts = np.zeros((len(labels), LINK_KINDS, LABELS))
     a, b = nodes.links.T
     np.add.at(counts, (a, nodes.link_kind, labels[b]), 1)
     np.add.at(counts, (b, nodes.link_kind, labels[a]), 1)
-    return counts.reshape(len(labels), 2 * LABELS)
+    return np.minimum(counts, 4).reshape(len(labels), LINK_KINDS * LABELS)
 
 
 def learn(nodes: Candidates, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +202,8 @@ def learn(nodes: Candidates, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
         likely /= likely.sum(axis=1, keepdims=True)
         momentum = 0.9 * momentum + inputs.T @ (truth - likely) / len(truth) - 1e-4 * weights
         weights += 0.3 * momentum
-    pairwise = weights[nodes.features.shape[1]:].reshape(2, LABELS, LABELS)
+    pairwise = weights[nodes.features.shape[1]:].reshape(LINK_KINDS, LABELS, LABELS)
+    pairwise[SAME_NUMBER] += SAME_NUMBER_WEIGHT * np.eye(LABELS)
     return weights[:nodes.features.shape[1]], (pairwise + pairwise.transpose(0, 2, 1)) / 2
 
 

@@ -164,6 +164,25 @@ def test_the_field_carries_labels_to_repeated_numbers():
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in added] == [("phone", "601557777")]
 
 
+def _phone_weights():
+    # Made-up numbers, whole and in groups, each twice.
+    texts = [f"ring +4860155{i:04d} now, again +4860155{i:04d} or room {i % 90}" for i in range(300)]
+    texts += [f"ring +48 601 55{i % 10} {i:03d} now, again +48 601 55{i % 10} {i:03d} or room {i % 90}" for i in range(300)]
+    return personal_data.learn(personal_data.Candidates(texts, [personal_data.pattern_spans(t) for t in texts]))
+
+
+def test_every_repetition_of_a_number_gets_its_label():
+    text = "ring +48601557777 today" + ", later 601557777 works too" * 40 + ", in room 12"
+    added = personal_data.added_spans([text], [personal_data.pattern_spans(text)], _phone_weights())[0]
+    assert [text[a:b] for _, a, b in added] == ["601557777"] * 40
+
+
+def test_numbers_in_groups_and_joined_are_the_same():
+    text = "ring +48 601 555 003 today, later 601555003 works too, or 601 555 003 at night, in room 12"
+    added = personal_data.added_spans([text], [personal_data.pattern_spans(text)], _phone_weights())[0]
+    assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in added] == [("phone", x) for x in ("601555003", "601", "555", "003")]
+
+
 def test_secrets_as_by_scanning_all(spark):
     rows = [(1, 'x Password = "hunter22" é token: abc secret: token : abcdefgh'), (2, "AKIA" + "Z9" * 8 + " AKIASHORT"), (3, "é" * 5 + "0f" * 12 + "g" + "0f" * 5),
             (4, None), (5, ""), (6, "api_key='a.b-c_d'" * 3), (7, "pass word to ken")]
