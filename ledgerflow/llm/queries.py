@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
+    decontamination,
     edit_stability,
     fingerprints,
     html_text,
     line_dedup,
+    manifest,
     mixing,
     near_duplicates,
     personal_data,
     quality_rules,
+    ranked_search,
     secrets,
     tokens,
 )
@@ -132,3 +135,54 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of each document and what they decode to, as digests."""
     return token_digests(_documents(spark, folder), rank_file())
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search(_documents(spark, folder), _benchmark(spark, folder))
+
+
+def _benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to passages of benchmark items, and a digest of these items' ids."""
+    found = decontamination.find_contamination(_documents(spark, folder).select("doc_id", "text"), _benchmark(spark, folder))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def audit_manifest(docs: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """Checks received documents against the manifest of the original ones.
+
+    ``received`` gives the columns that may have changed since. Each row has its original leaf, the roots, a digest
+    of its proof, and the root that its received form leads to.
+    """
+    leaf = manifest.leaf_hash(MANIFEST_COLUMNS)
+    changed = manifest.leaf_hash([received.get(c, F.col(c)) for c in MANIFEST_COLUMNS])
+    differs = F.lit(False)
+    for name, value in received.items():
+        differs |= ~F.col(name).eqNullSafe(value)
+    leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), leaf.alias("leaf"), F.when(differs, changed).alias("changed"))
+    made = manifest.manifest(leaves.withColumn("changed", F.coalesce("changed", "leaf")))
+    beside = F.transform("steps", lambda step: F.concat(step["left"], step["right"]))
+    return made.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )

@@ -1,7 +1,8 @@
 """Words and shingles of many texts at once, as numpy arrays over an Arrow column's own bytes.
 
 A word is a maximal run of characters other than the space and the control
-characters tab to carriage return. Texts are never copied into Python
+characters tab to carriage return; a term is a maximal run of digits, letters
+A to Z and characters beyond ASCII. Texts are never copied into Python
 strings: a lookup table marks the separators in the column's UTF-8 bytes, and
 one running sum gives every word's 64-bit hash.
 """
@@ -40,6 +41,7 @@ def _letter_values(lower: bool) -> np.ndarray:
 _VALUES = {lower: _letter_values(lower) for lower in (False, True)}
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(SEPARATORS)] = False
+IN_TERM = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
@@ -88,27 +90,52 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of an Arrow string array without nulls. ``lower`` folds A-Z before hashing."""
+def words_of(texts: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD) -> Words:
+    """The words of an Arrow string array without nulls. ``lower`` folds A-Z before hashing.
+
+    ``in_word`` tells for each byte value whether it belongs to a word. A very long text is read in pieces that
+    end with a word, so that memory beyond the text itself grows with the number of its words.
+    """
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
+    cuts = [0]
+    while len(data) - cuts[-1] > 2 * BLOCK_BYTES:
+        cuts.append(_after_word(data, cuts[-1] + BLOCK_BYTES, in_word))
+    found = [
+        _places(data[start:stop], offsets[(offsets >= start) & (offsets <= stop)] - start, lower, in_word, start)
+        for start, stop in zip(cuts, [*cuts[1:], len(data)])
+    ]
+    starts, ends, hashes = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(offsets[1:], starts, side="right"))
+
+
+def _after_word(data: np.ndarray, start: int, in_word: np.ndarray) -> int:
+    """The first place from ``start`` on that is not inside a word."""
+    for at in range(start, len(data), BLOCK_BYTES):
+        outside = np.flatnonzero(~in_word[data[at:at + BLOCK_BYTES]])
+        if len(outside):
+            return at + int(outside[0])
+    return len(data)
+
+
+def _places(data: np.ndarray, edges: np.ndarray, lower: bool, in_word: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word; texts begin and end at ``edges``."""
     n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
-    inside[:n] = _IN_WORD[data]
+    inside[:n] = in_word[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
-    opens[offsets] = inside[offsets]  # a word also begins with its text
+    opens[edges] = inside[edges]  # a word also begins with its text
     starts = np.flatnonzero(opens)
     closes = inside[:-1] & ~inside[1:]
-    last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
+    last = edges[edges > 0] - 1
     closes[last] = inside[last]
     ends = np.flatnonzero(closes) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[lower][data] * _powers_of(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, n)[starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(offsets[1:], starts, side="right"))
+    return starts + shift, ends + shift, mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, n)[starts])
 
 
 def shingles_of(words: Words, size: int, short_whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
