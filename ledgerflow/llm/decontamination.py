@@ -90,7 +90,7 @@ def numbered(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
-    """All places of ``words`` in the order of the ``depth`` words, at least, that begin there.
+    """All places of ``words``, numbers below 2**31, in the order of the ``depth`` words, at least, that begin there.
 
     Each pass sorts by as many ranks of the pass before as fit into 63 bits, so the sorted depth grows by that factor.
     """

@@ -31,6 +31,9 @@ from ledgerflow.session import materialize
 RUN = 2
 BLOCK_LEVELS = 10
 
+# Up to so many groups, their few columns are sent to all tasks instead of bringing each group's rows together.
+SENT_GROUPS = 10_000
+
 _STEPS = "array<struct<left: string, right: string>>"
 
 
@@ -152,14 +155,16 @@ def manifest(rows: DataFrame, group: str = "part", order: str = "id", leaf: str
     part = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(part.alias("part"), F.col(order).alias("id"), F.col(leaf).alias("node"), F.col(changed).alias("changed"))
     placed = sequential_ids(leaves, ["part", "id", "node", "changed"], "place", 0)
-    spans = placed.groupBy("part").agg(F.min("place").alias("_first"), F.count(F.lit(1)).alias("n_nodes"))
-    below = _with_tops(placed.join(spans, "part").withColumn("place", F.col("place") - F.col("_first")), block_levels)
+    spans = materialize(placed.groupBy("part").agg(F.min("place").alias("_first"), F.count(F.lit(1)).alias("n_nodes")), "manifest")
+    n_groups = spans.count()
+    sent = F.broadcast if n_groups <= SENT_GROUPS else lambda groups: groups
+    below = _with_tops(placed.join(sent(spans), "part").withColumn("place", F.col("place") - F.col("_first")), block_levels)
 
     groups = below.filter("place = 0").select(F.col("part").alias("id"), F.col("subroot").alias("node"), F.col("subroot").alias("changed"))
     groups = sequential_ids(groups, ["id"], "place", 0).withColumn("part", F.lit(""))
-    above = _with_tops(groups.withColumn("n_nodes", F.lit(groups.count()).cast("long")), block_levels)
+    above = _with_tops(groups.withColumn("n_nodes", F.lit(n_groups).cast("long")), block_levels)
     above = above.select(F.col("id").alias("part"), F.col("steps").alias("_steps"), F.col("subroot").alias("root"))
-    return below.join(above, "part").select(
+    return below.join(sent(above), "part").select(
         "id",
         F.col("node").alias("leaf"),
         "subroot",
