@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters XML 1.0 does not allow in a document (C0 controls other than
-# tab, line feed and carriage return).
-_FORBIDDEN = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
+# Characters XML 1.0 does not allow in a document: C0 controls other than tab,
+# line feed and carriage return, and the two noncharacters at the end of the
+# basic plane.
+_FORBIDDEN = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 
 
 def escape(c: Column) -> Column:
@@ -16,7 +17,9 @@ def escape(c: Column) -> Column:
     t = F.replace(t, F.lit("&"), F.lit("&amp;"))
     t = F.replace(t, F.lit("<"), F.lit("&lt;"))
     t = F.replace(t, F.lit(">"), F.lit("&gt;"))
-    return F.replace(t, F.lit('"'), F.lit("&quot;"))
+    t = F.replace(t, F.lit('"'), F.lit("&quot;"))
+    # A parser turns a plain carriage return into a line feed, or drops it before one.
+    return F.replace(t, F.lit("\r"), F.lit("&#13;"))
 
 
 def element(name: str, value: Column, attrs: str = "") -> Column:

@@ -38,7 +38,7 @@ from ledgerflow.plans.staging import HEADER_DATES, staged_headers
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
 from ledgerflow.session import materialize, scratch_path, spark_host
-from ledgerflow.sources import files
+from ledgerflow.sources import filings, files
 from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
@@ -329,6 +329,17 @@ def filing_documents(spark: SparkSession, folder: str) -> DataFrame:
     return filing_fragments(_reports(spark, folder))
 
 
+def filing_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every requested filing as an XML file of its own, read back from the files and checked."""
+    return write_filing_files(spark, folder, scratch_path(spark, "filings"))
+
+
+def write_filing_files(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """As ``filing_document_files``, in a folder that may hold the files of earlier runs."""
+    filings.write_filings(filing_fragments(_reports(spark, folder)), path)
+    return filings.check_filings(spark, path)
+
+
 def classify_filing_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _reports(spark, folder).classify_requests()
 

@@ -4,9 +4,9 @@ A document is produced as ordered fragment rows ``(request_id, section,
 ordinal, fragment)``: the root opening, one fragment per header section,
 one per transaction row, the control totals and the root closing.
 Concatenating a request's fragments in ``(section, ordinal)`` order gives the
-document. Large filings therefore never have to fit in one row or one task;
-``write_filings`` sorts the fragments with a range-partitioned sort and
-writes each filing's folder in order.
+document. Large filings therefore never have to fit in one row;
+``ledgerflow.sources.filings`` streams the fragments into one file for each
+request and reads the files back.
 """
 
 from __future__ import annotations
@@ -44,20 +44,19 @@ def _fragment(df: DataFrame, section: int, fragment, ordinal=None) -> DataFrame:
 
 
 def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
-    """Ordered XML fragments of every filing request for a known company.
+    """Ordered XML fragments of every request that asks for a filing.
 
     ``scope='period'`` confines the account number and the debit total to the
-    filed month; ``scope='reference'`` takes the account over the whole
-    ledger and the debit total over all of the company's months.
+    filed month, so that the total is the sum of the amounts printed;
+    ``scope='reference'`` takes the account over the whole ledger and the debit
+    total over all of the company's months. Sections without values are left
+    out: a request for an unknown company has control totals only.
     """
     if scope not in ("period", "reference"):
         raise ValueError(f"unknown scope {scope!r}")
-    requests = plan.requests.filter(F.col("entity_known") & (F.col("kind") == "filing")).select("request_id")
+    requests = plan.filings.select("request_id")
 
-    def only_filings(df: DataFrame) -> DataFrame:
-        return df.join(requests, "request_id", "left_semi")
-
-    header = only_filings(plan.filing_header())
+    header = plan.filing_header()
     header_xml = wrap(
         "tns:Naglowek",
         element(
@@ -74,7 +73,7 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
         element("tns:KodUrzedu", F.col("office_code")),
     )
 
-    entity = only_filings(plan.filing_entity())
+    entity = plan.filing_entity()
     entity_xml = wrap(
         "tns:Podmiot1",
         wrap(
@@ -97,19 +96,19 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
     )
 
     account_col = "account_period" if scope == "period" else "account_reference"
-    account = only_filings(plan.filing_account()).filter(F.col(account_col).isNotNull())
+    account = plan.filing_account().filter(F.col(account_col).isNotNull())
     account_xml = wrap("tns:NumerRachunku", element("tns:NumerRachunku", F.col(account_col)))
 
     # A company may have several balance rows, each printed in a section of its own.
     each = Window.partitionBy("request_id").orderBy("opening_text", "closing_text")
-    balances = only_filings(plan.filing_balances()).withColumn("ordinal", F.row_number().over(each))
+    balances = plan.filing_balances().filter("opening_text IS NOT NULL OR closing_text IS NOT NULL").withColumn("ordinal", F.row_number().over(each))
     balances_xml = wrap(
         "tns:Salda",
         element("tns:SaldoPoczatkowe", F.col("opening_text")),
         element("tns:SaldoKoncowe", F.col("closing_text")),
     )
 
-    rows = only_filings(plan.filing_rows())
+    rows = plan.filing_rows()
     rows_xml = wrap(
         "tns:WyciagWiersz",
         element("tns:NumerWiersza", F.col("row_label")),
@@ -120,8 +119,8 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
         element("tns:RachunekBankowyKlienta", F.col("account_no")),
     )
 
-    debits_col = "debits_period" if scope == "period" else "debits_reference"
-    controls = only_filings(plan.filing_controls())
+    debits_col = "debits_printed" if scope == "period" else "debits_reference"
+    controls = plan.control_totals()
     controls_xml = wrap(
         "tns:WyciagCtrl",
         element("tns:LiczbaWierszy", F.col("row_count").cast("string")),
@@ -142,30 +141,11 @@ def filing_fragments(plan: ReportPlan, scope: str = "period") -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_filings(fragments: DataFrame, path: str) -> None:
-    """Write one folder of text files per filing, ``<path>/request_id=<id>/``.
-
-    A range-partitioned sort on ``(request_id, section, ordinal)`` gives
-    every task a contiguous, ordered run of fragments, so a filing spread
-    over several tasks is the concatenation of its files in part order. No
-    filing has to fit in one task.
-    """
-    order = ["request_id", "section", "ordinal"]
-    (
-        fragments.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("request_id", "fragment")
-        .write.mode("errorifexists")
-        .partitionBy("request_id")
-        .text(path)
-    )
-
-
 def assemble_small(fragments: DataFrame) -> DataFrame:
     """One row per filing with the whole document as text.
 
     This collects a filing into one row, so it suits previews and tests of
-    small filings; production output goes through ``write_filings``.
+    small filings; production output goes to files.
     """
     return fragments.groupBy("request_id").agg(
         F.array_join(

@@ -209,7 +209,7 @@ class ReportPlan:
 
     def filing_rows(self) -> DataFrame:
         """Transaction rows of every request, numbered in filing order."""
-        line_number = F.when(F.col("line_no").rlike("^[0-9]+$"), F.col("line_no").try_cast("decimal(38,0)"))
+        line_number = F.when(F.col("line_no").rlike("^[0-9]+\\z"), F.col("line_no").try_cast("decimal(38,0)"))
         rows = self.request_lines("filing").withColumns({"_line_num": line_number, "_non_numeric": line_number.isNull()})
         ordered = ordinals_within(
             rows, ["request_id"], ["statement_no", "_non_numeric", "_line_num", "row_no", "batch_id"], "ordinal"
@@ -228,8 +228,14 @@ class ReportPlan:
         )
 
     def filing_controls(self) -> DataFrame:
+        return self.control_totals().drop("debits_printed")
+
+    def control_totals(self) -> DataFrame:
+        """The control totals, and ``debits_printed``: the sum of the month's amounts as its rows print them."""
         per_month = self.lines.groupBy("e_key", "p_key").agg(
-            F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("month_total")
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("amount").alias("month_total"),
+            F.sum(F.col("amount").cast("decimal(19,2)")).alias("printed_total"),
         )
         per_entity = self.lines.groupBy("e_key").agg(F.sum("amount").alias("entity_total"))
 
@@ -245,6 +251,7 @@ class ReportPlan:
                 text("entity_total").alias("debits_reference"),
                 text("month_total").alias("debits_period"),
                 F.lit("0").alias("credits"),
+                text("printed_total").alias("debits_printed"),
             )
         )
 
