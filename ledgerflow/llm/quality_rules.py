@@ -33,6 +33,17 @@ _SYMBOL[list(SYMBOLS)] = True
 _CAPITALS = np.zeros(0x110000, dtype=np.int8)
 _CAPITALS[:0x40000] = [x.isalpha() and (1 if x.isupper() else -1) for x in map(chr, range(0x40000))]
 
+# Scripts written without spaces between words, by first and last code point:
+# Thai and Lao, Tibetan, Myanmar, Khmer, kana, and the Han blocks.
+_UNSPACED = np.zeros(0x110000, dtype=np.int8)
+for _first, _last in [
+    (0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF),
+    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF),
+]:
+    _UNSPACED[_first:_last + 1] = 1
+# Characters that such scripts count as a word, on average.
+UNSPACED_WORD_CHARS = 2
+
 
 def _per_text(words: Words, marks: np.ndarray) -> np.ndarray:
     """The sum of the marks on each text's bytes."""
@@ -50,18 +61,29 @@ def symbols(words: Words) -> np.ndarray:
     return _per_text(words, _SYMBOL[words.data])
 
 
-def capitals_over_others(words: Words) -> np.ndarray:
-    """Capital letters less all other letters, by text. Each letter is marked on its first byte."""
-    marks = np.where(words.data < 0x80, _CAPITALS[words.data], np.int8(0))
+def _per_text_beyond_ascii(words: Words, table: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """By text, the sum of what ``table`` holds for each character beyond ASCII, and of the other bytes' ``marks``."""
     at = np.flatnonzero(words.data >= 0xC0)
     padded = np.append(words.data, np.zeros(3, np.uint8)).astype(np.int32)
     lead, b, c, d = padded[at], *(padded[at + k] & 0x3F for k in (1, 2, 3))
     two, three, four = (lead & 0x1F) << 6 | b, (lead & 0xF) << 12 | b << 6 | c, (lead & 7) << 18 | b << 12 | c << 6 | d
     code = np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))
-    marks[at] = _CAPITALS[np.minimum(code, len(_CAPITALS) - 1)]
+    marks[at] = table[np.minimum(code, len(table) - 1)]
     return _per_text(words, marks)
 
 
+def capitals_over_others(words: Words) -> np.ndarray:
+    """Capital letters less all other letters, by text."""
+    return _per_text_beyond_ascii(words, _CAPITALS, np.where(words.data < 0x80, _CAPITALS[words.data], np.int8(0)))
+
+
+def word_units(words: Words) -> np.ndarray:
+    """Words by text, where characters of scripts without spaces make up words of their own."""
+    if not (words.data >= 0xE0).any():
+        return words.counts()
+    return words.counts() + _per_text_beyond_ascii(words, _UNSPACED, np.zeros(len(words.data), np.int8)) // UNSPACED_WORD_CHARS
+
+
 def repeated_words(words: Words, size: int = REPEAT_WINDOW) -> np.ndarray:
     """Words that lie in a window of ``size`` words found twice or more in their text, first occurrence included."""
     hashes, first = shingles_of(words, size)
@@ -89,7 +111,7 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _too_short(texts: pa.Array) -> np.ndarray:
-    return words_of(texts).counts() < MIN_WORDS
+    return word_units(words_of(texts)) < MIN_WORDS
 
 
 def _repetitive(texts: pa.Array) -> np.ndarray:
@@ -99,7 +121,7 @@ def _repetitive(texts: pa.Array) -> np.ndarray:
 
 def _symbol_ridden(texts: pa.Array) -> np.ndarray:
     words = words_of(texts)
-    return 10 * symbols(words) > 3 * words.counts()
+    return 10 * symbols(words) > 3 * word_units(words)
 
 
 def _shouting(texts: pa.Array) -> np.ndarray:
@@ -114,8 +136,8 @@ def _stuttering(texts: pa.Array) -> np.ndarray:
 
 def _odd_word_lengths(texts: pa.Array) -> np.ndarray:
     words = words_of(texts)
-    n, chars = words.counts(), word_chars(words)
-    return (chars < 2 * n) | (chars > 20 * n)
+    chars = word_chars(words)
+    return (chars < 2 * words.counts()) | (chars > 20 * word_units(words))
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:

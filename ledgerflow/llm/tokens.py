@@ -4,7 +4,9 @@ The rank file is read once on the driver and sent to the executors, which
 therefore need no copy of it; its size is that of the vocabulary. A long text
 is cut before a space or line feed that follows a visible character. The split
 pattern always ends a piece there, so the ids are those of the whole text,
-while the pattern matcher never meets a very long string. Decoding joins the
+while the pattern matcher never meets a very long string. A long run of white
+space is one piece of the pattern, but for its last character if text follows,
+and is encoded as such without the matcher. Decoding joins the
 ids' bytes as they are, whether or not they form valid UTF-8.
 """
 
@@ -26,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters after which a text is cut at the next safe place.
 PART_CHARS = 50_000
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+# White space as the pattern's library knows it; Python's own class holds four characters more.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 
 
 @lru_cache(maxsize=4)
@@ -48,7 +52,14 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of one text; strings that look like special tokens are ordinary text."""
-    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text)])
+    found, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        found += [encoding.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text[start:run.start()])]
+        found.append(np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.uint32))
+        start = end
+    found += [encoding.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text[start:])]
+    return np.concatenate(found)
 
 
 def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[object], bytes]) -> DataFrame:
