@@ -1,80 +1,85 @@
-"""Fuzzy removal of lines that repeat across a corpus, with DataFrame functions only.
+"""Fuzzy removal of lines that repeat across a corpus.
 
 1. Every line long enough to matter is cut into shingles: the eight characters
-   from each character on, so that no part of a line goes unseen.
-   One aggregate over shingles gives each distinct line a MinHash signature of
-   24 values, so equal lines are one row from here on however often they occur.
+   from each character on, so that no part of a line goes unseen. Their hashes
+   give each line a MinHash signature of 24 values. Equal lines are one row
+   from here on, however often they occur.
 2. Twelve bands of four values each put similar lines into common buckets. At
    a similarity of 0.8 about nine pairs in 1,000 share none, at 0.9 one in 7,000.
-   Lines that are not similar hardly ever meet.
-3. Each line is first compared with the smallest line of each of its buckets,
-   on full sets of shingles, and where that leaves several components, with a
-   few more that are drawn by hash. Only lines of one bucket that are still
-   apart after that are compared with each other, and of
-   these comparisons only the components that they join are kept. Large
-   buckets are cut into blocks, and each pair of blocks is work of its own.
-   Bitmaps of the sets rule out most pairs before the sets are looked at; they never rule out a similar one.
-4. Components are joined by union-find, and of each component one line stays:
-   the first in the document with the smallest id.
+3. The lines of a bucket are compared on full sets of shingles, large buckets
+   in blocks, and only confirmed links count.
+4. Links are joined by union-find, and of each component one line stays: the
+   first in the document with the smallest id.
 
 Lines are compared without outer spaces and in lower case. A 64-bit hash of
-that form identifies a line.
+that form identifies a line. Signatures and comparisons run as array
+operations on Arrow batches, all else as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.near_duplicates import confirmed_links, distinct_elements
+from ledgerflow.llm.words import char_shingles_of, mix, text_blocks
 from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize
 
 SHINGLE = 8
+# Shorter lines hold 12 shingles at most, where one changed character already makes them dissimilar.
 MIN_CHARS = 20
-SIMILARITY = 0.8
-PIECE = 64
-# Each match captures a piece and moves on by as many characters as shingles begin in it.
-_PIECES = f"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
+PERCENT = 80
 VALUES = 24
-BITMAPS = 4  # of 64 bits each
-BLOCK_ROWS = 256
-DRAWN = 8  # lines of a bucket that all others are compared with before the rest are compared with each other
 # Each band's four values; no two bands have more than one in common.
 BANDS = tuple(tuple((2 * band + step) % VALUES for step in (0, 1, 4, 9)) for band in range(VALUES // 2))
 
 
-def _anchor(number: int) -> int:
-    """A fixed random 64-bit number, signed."""
-    value = (number + 1) * 0x9E3779B97F4A7C15 % 2**64
-    value = (value ^ value >> 31) * 0xBF58476D1CE4E5B9 % 2**64
-    return value - 2**64 if value >= 2**63 else value
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, line)`` for every line that counts; ``line`` is the form that is compared."""
+    """``(doc_id, at, key, line)`` for every line that counts; ``line`` is the form that is compared."""
     text = F.col("text").cast("string")
     return (  # the outer form of explode: the inner one would split every text twice, to look for empty arrays first
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode_outer(F.split(text, "\n")).alias("at", "raw"))
         .filter(F.length(F.trim("raw")) >= MIN_CHARS)
         .select("doc_id", "at", F.lower(F.trim("raw")).alias("line"))
+        .select("doc_id", "at", F.xxhash64("line").alias("key"), "line")
     )
 
 
-def _pieces(line: str) -> Column:
-    """A line cut into pieces of up to ``PIECE`` shingles, so that finding a place in one never means reading a long line."""
-    return F.regexp_extract_all(line, F.lit(_PIECES), F.lit(1))
+def signatures(lines: pa.Array) -> np.ndarray:
+    """A row of ``VALUES`` numbers for each line: the shingle hashes nearest to fixed random numbers, by exclusive or."""
+    hashes, owner = char_shingles_of(lines, SHINGLE)
+    signed = np.zeros((len(lines), VALUES), dtype=np.uint64)
+    held, first = np.unique(owner, return_index=True)
+    if len(held):
+        for k, anchor in enumerate(mix(np.arange(VALUES, dtype=np.uint64))):
+            signed[held, k] = np.minimum.reduceat(hashes ^ anchor, first)
+    return signed
 
 
-def _places(piece: Column | str) -> Column:
-    """Where the shingles of a piece begin."""
-    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = batch.column("line")
+        for start, stop in text_blocks(lines):
+            values = signatures(lines.slice(start, stop - start))
+            folded = np.zeros((stop - start, len(BANDS)), dtype=np.uint64)
+            for number, band in enumerate(BANDS):
+                for k in band:
+                    folded[:, number] = mix(folded[:, number] + values[:, k], number + 1)
+            offsets = pa.array(np.arange(0, folded.size + 1, len(BANDS), dtype=np.int32))
+            rows = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(name) for name in ("doc_id", "at", "key")), pa.ListArray.from_arrays(offsets, pa.array(folded.reshape(-1).view(np.int64)))],
+                names=["doc_id", "at", "key", "bands"],
+            )
 
 
-def _shingle(piece: Column | str, at: Column | str) -> Column:
-    """The hash of the shingle that begins at a place of a piece."""
-    return F.xxhash64(F.substring(piece, at, SHINGLE))
+def _sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return distinct_elements(*char_shingles_of(lines, SHINGLE))
 
 
 def _occurrences(places: DataFrame) -> DataFrame:
@@ -86,119 +91,15 @@ def _occurrences(places: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """A row for each distinct line: ``key`` and the signature's values.
-
-    A value is the shingle hash nearest to a fixed random number, by exclusive or.
-    """
-    return (
-        lines.select(F.xxhash64("line").alias("key"), F.explode_outer(_pieces("line")).alias("piece"))
-        .select("key", "piece", F.explode_outer(_places("piece")).alias("at"))
-        .select("key", _shingle(F.col("piece"), F.col("at")).alias("h"))
-        .groupBy("key")
-        .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(_anchor(k)))).alias(f"v{k}") for k in range(VALUES)))
-    )
-
-
-def _alike(x: str, y: str) -> Column:
-    """Whether two sets of shingles share at least ``SIMILARITY`` of what they hold."""
-    common = F.size(F.array_intersect(x, y))
-    return common * (1 + SIMILARITY) >= SIMILARITY * (F.size(x) + F.size(y))
-
-
-def _bitmaps() -> list[Column]:
-    """For each element of ``shingles`` one bit is set, in one of the bitmaps."""
-    bit = "if(shiftright(h, 6) & {last} = {at}, shiftleft(1L, cast(h & 63 AS int)), 0L)"
-    return [
-        F.expr(f"aggregate(shingles, 0L, (bits, h) -> bits | {bit.format(last=BITMAPS - 1, at=at)})").alias(f"bits{at}")
-        for at in range(BITMAPS)
-    ]
-
-
-def _may_be_alike(a: str, b: str) -> Column:
-    """False only for sets that are not alike: each bit that differs stands for an element that only one of them has."""
-    differ = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}"))) for k in range(BITMAPS)))
-    return differ * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col(f"{a}.n") + F.col(f"{b}.n")) + 1e-6
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``(key, component)`` for every distinct line that resembles another."""
-    keys = F.array(*(F.xxhash64(F.lit(n), *(f"v{k}" for k in band)) for n, band in enumerate(BANDS)))
-    signed = materialize(_signatures(lines).select("key", keys.alias("buckets")), "line-signatures")
-    placed = signed.select("key", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most")).filter("least != most")
-    placed = materialize(placed.join(shared.select("bucket", "least"), "bucket"), "line-buckets")
-    wanted = (
-        lines.select(F.xxhash64("line").alias("key"), "line")
-        .join(placed.select("key").distinct(), "key", "left_semi")
-        .dropDuplicates(["key"])
-    )
-    shingles = F.transform(_pieces("line"), lambda piece: F.transform(_places(piece), lambda at: _shingle(piece, at)))
-    sets = wanted.select("key", F.array_distinct(F.flatten(shingles)).alias("shingles"))
-    sets = materialize(sets, "line-shingles")
-
-    links = materialize(_confirmed(placed.filter("key != least").select("key", "least").distinct(), sets), "line-links")
-    part = materialize(_apart(placed, links), "line-apart")
-    drawn = part.groupBy("bucket").agg(
-        F.array_distinct(F.array(*(F.min_by(F.struct("key", "component"), F.xxhash64("key", F.lit(k))) for k in range(DRAWN)))).alias("drawn")
-    )
-    pairs = (
-        part.join(drawn, "bucket")
-        .select("key", "component", F.explode("drawn").alias("other"))
-        .filter("component != other.component")
-        .select("key", F.col("other.key").alias("least"))
-        .distinct()
-    )
-    links = materialize(links.union(_confirmed(pairs, sets)), "line-links")
-
-    part = _apart(placed, links)
-    marked = sets.select("key", "shingles", F.size("shingles").alias("n"), *_bitmaps())
-    part = part.join(marked, "key")
-    part = materialize(part.withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")), "line-apart")
-    every = F.explode(F.expr("sequence(0, blocks - 1)"))
-    cell = ["bucket", "row", "column"]
-    # The work is in the pairs, not in the bytes by which adaptive execution would join partitions: their number is fixed.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    a = part.withColumnRenamed("block", "row").withColumn("column", every).repartition(tasks, *cell).alias("a")
-    b = part.withColumnRenamed("block", "column").withColumn("row", every).repartition(tasks, *cell).alias("b")
-    met = reduce(lambda x, y: x & y, (F.col(f"a.{name}") == F.col(f"b.{name}") for name in cell))
-    left = (
-        a.join(
-            b.hint("merge"),
-            met & (F.col("a.component") < F.col("b.component")) & _may_be_alike("a", "b") & _alike("a.shingles", "b.shingles"),
-        )
-        .select(F.col("a.component").alias("src"), F.col("b.component").alias("dst"))
-        .distinct()
-    )
-    return connected_components(links.union(left)).withColumnRenamed("node", "key")
-
-
-def _apart(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``(bucket, key, component, blocks)``: the lines of buckets in which links leave more than one component."""
-    part = placed.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component")
-    )
-    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")
-    sizes = part.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks)
-    return part.join(sizes.filter("low != high").select("bucket", "blocks"), "bucket")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of ``pairs(key, least)`` those that are alike, as links ``(src, dst)``."""
-    others = sets.select(F.col("key").alias("least"), F.col("shingles").alias("others"))
-    return (
-        pairs.join(sets, "key")
-        .join(others, "least")
-        .filter(_alike("shingles", "others"))
-        .select(F.col("key").alias("src"), F.col("least").alias("dst"))
-    )
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, dropped)``: for each document that loses lines their places, counted from 0."""
     lines = _lines(docs)
-    places = materialize(lines.select("doc_id", "at", F.xxhash64("line").alias("key")), "line-places")
-    groups = similar_lines(lines)
+    signed = materialize(lines.mapInArrow(_signed, "doc_id long, at int, key long, bands array<long>"), "line-signatures")
+    places = signed.select("doc_id", "at", "key")
+    # Equal lines have equal bands, so any occurrence may speak for all.
+    bands = signed.select(F.col("key").alias("doc_id"), "bands").dropDuplicates(["doc_id"])
+    texts = lines.select(F.col("key").alias("doc_id"), F.col("line").alias("text")).dropDuplicates(["doc_id"])
+    groups = connected_components(confirmed_links(texts, bands, _sets, PERCENT)).withColumnRenamed("node", "key")
     # Only lines that occur again, in this form or a similar one, can be dropped.
     repeated = (
         _occurrences(places)

@@ -19,7 +19,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from ledgerflow.session import materialize
 BAND_PLACES = 4
 BLOCK_ROWS = 256
 BLOCK_CHARS = 4_000_000
+# Gives the distinct elements of each text of an Arrow column, ordered by text, and the text of each.
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _ELEMENT_BITS = np.uint64(52)
 _ELEMENT_MASK = np.uint64((1 << 52) - 1)
 
@@ -42,7 +45,12 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text of a block, ordered by text, and the text of each. Texts are below 4096."""
     words = words_of(texts, lower=True)
     hashes, first = shingles_of(words, size, short_whole=True)
-    keys = (words.text_of[first].astype(np.uint64) << _ELEMENT_BITS) | (hashes & _ELEMENT_MASK)
+    return distinct_elements(hashes, words.text_of[first])
+
+
+def distinct_elements(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct hashes in ascending order, and their texts."""
+    keys = (owner.astype(np.uint64) << _ELEMENT_BITS) | (hashes & _ELEMENT_MASK)
     keys.sort()
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
     return keys & _ELEMENT_MASK, (keys >> _ELEMENT_BITS).astype(np.int64)
@@ -103,7 +111,7 @@ def _reached(ids: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent:
     return least[label]
 
 
-def _verified(size: int, percent: int):
+def _verified(sets: Sets, percent: int):
     """Compares the members of each cell; its rows lie together, a cell may span batches."""
 
     def links(rows: pa.Table) -> pa.RecordBatch:
@@ -114,7 +122,7 @@ def _verified(size: int, percent: int):
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
         found = [np.empty((2, 0), np.int64)]
         for start, stop in zip(edges[:-1], edges[1:]):
-            elements, owner = _sets(texts.slice(start, stop - start), size)
+            elements, owner = sets(texts.slice(start, stop - start))
             near = _reached(ids[start:stop], elements, owner, percent)
             moved = near != ids[start:stop]
             found.append(np.stack([ids[start:stop][moved], near[moved]]))
@@ -163,7 +171,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = signed.select("doc_id", *set_key).join(classes, set_key, "left").select("doc_id", "n_shingles", "class_id")
     members = materialize(members, "classes")
     firsts = members.filter("doc_id = class_id").select("doc_id").distinct()
-    links = _links(texts, signed.join(firsts, "doc_id", "left_semi"), size, percent)
+    links = confirmed_links(texts, signed.join(firsts, "doc_id", "left_semi"), partial(_sets, size=size), percent)
     found = connected_components(links).select(F.col("node").alias("class_id"), "component")
     return members.join(found, "class_id", "left").select(
         "doc_id",
@@ -173,8 +181,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _links(texts: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links ``(src, dst)`` between representatives."""
+def confirmed_links(texts: DataFrame, signed: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Confirmed links ``(src, dst)`` between the ``texts(doc_id, text)`` that agree in a band of ``signed(doc_id, bands)``.
+
+    ``sets`` gives the elements that are compared.
+    """
     places = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
         "doc_id", F.xxhash64("band", "value").alias("bucket")
     )
@@ -208,6 +219,6 @@ def _links(texts: DataFrame, signed: DataFrame, size: int, percent: int) -> Data
         .repartition("cell")
         .sortWithinPartitions("cell")
         .select("cell", "doc_id", "text")
-        .mapInArrow(_verified(size, percent), "src long, dst long")
+        .mapInArrow(_verified(sets, percent), "src long, dst long")
         .distinct()
     )

@@ -26,6 +26,7 @@ from ledgerflow.llm import (
     secrets,
     tokens,
 )
+from ledgerflow.llm.words import char_shingles_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns that clash with what operators add.
@@ -227,47 +228,44 @@ def test_lines_that_differ_late_in_their_words_stay(spark):
     assert {r.n_dropped_lines for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == {0}
 
 
-def test_every_place_of_a_line_begins_a_shingle(spark):
-    lines = ["".join(chr(0x100 + (7 * at + n) % 5000) for at in range(n)) for n in (20, 64, 71, 72, 73, 135, 136, 700)]
-    made = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_dedup._pieces("line").alias("pieces")).collect()
-    for r in made:
-        got = [piece[at:at + 8] for piece in r.pieces for at in range(len(piece) - 7)]
-        assert got == [r.line[at:at + 8] for at in range(len(r.line) - 7)]
+def test_a_shingle_begins_at_every_character():
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ab漢é𐐀 ", k=n)) for n in (0, 1, 7, 8, 9, 20, 300)]
+    hashes, owner = char_shingles_of(pa.array(lines), 8)
+    made = [(at, line[k:k + 8]) for at, line in enumerate(lines) if line for k in range(max(1, len(line) - 7))]
+    assert owner.tolist() == [at for at, _ in made]
+    known = {}
+    assert all(known.setdefault(shingle, h) == h for (_, shingle), h in zip(made, hashes.tolist())) and len(set(known.values())) == len(known)
 
 
-def test_a_chain_of_edited_lines_is_one_group(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 3)
-    monkeypatch.setattr(line_dedup, "DRAWN", 1)
+def test_lines_are_grouped_as_by_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
     rng = random.Random(11)
     line = words(rng, 80).split(" ")
-    chain = []
-    for at in range(30):  # the first and the last share far less than neighbours do
+    lines = []
+    for at in range(30):  # a chain: the first and the last share far less than neighbours do
         line[2 * at] = words(rng, 1)
-        chain.append(" ".join(line))
-    others = [words(rng, 80) for _ in range(10)]
-    lines = spark.createDataFrame([(x,) for x in chain + others], "line string")
-    got = line_dedup.similar_lines(lines).collect()
-    assert len(got) == len(set(chain)) and len({r.component for r in got}) == 1
-
-
-def test_bitmaps_rule_out_no_similar_lines(spark):
-    rng = random.Random(12)
-    rows = []
-    for at in range(200):
-        own = [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(1, 400))]
-        cut = rng.randint(0, len(own) // 3)
-        rows.append((at, own, own[cut:] + [rng.getrandbits(64) - 2**63 for _ in range(rng.randint(0, 20))]))
-    table = spark.createDataFrame(rows, "id long, x array<long>, y array<long>")
-    a, b = (
-        table.select("id", F.col(name).alias("shingles")).select("id", "shingles", F.size("shingles").alias("n"), *line_dedup._bitmaps()).alias(side)
-        for name, side in (("x", "a"), ("y", "b"))
-    )
-    got = a.join(b, F.col("a.id") == F.col("b.id")).select(
-        F.col("a.id"), line_dedup._may_be_alike("a", "b").alias("may"), line_dedup._alike("a.shingles", "b.shingles").alias("alike")
-    ).collect()
-    brute = {at: len({*x} & {*y}) >= 0.8 * len({*x} | {*y}) - 1e-9 for at, x, y in rows}
-    assert all(r.alike == brute[r.id] and (r.may or not r.alike) for r in got)
-    assert any(r.alike for r in got) and not all(r.may for r in got)
+        lines.append(" ".join(line))
+    for n in (5, 9, 30):
+        base = words(rng, n)
+        lines += [base, base.upper().replace("É", "é"), base[1:], base[: len(base) * 2 // 3], base + " x", base]
+    lines += ["short", "", words(rng, 3000)]
+    order = rng.sample(lines, len(lines))
+    docs = {i: "\n".join(order[at:at + 3]) for i, at in enumerate(range(0, len(order), 3))}
+    form = lambda x: x.strip(" ").lower()
+    sets = {x: {x[k:k + 8] for k in range(len(x) - 7)} for x in {form(x) for x in lines} if len(x) >= 20}
+    label = {x: x for x in sets}
+    for x in sets:
+        for y in sets:
+            if label[x] != label[y] and 100 * len(sets[x] & sets[y]) >= 80 * len(sets[x] | sets[y]):
+                old, new = label[y], label[x]
+                label = {k: new if v == old else v for k, v in label.items()}
+    seen, want = set(), {}
+    for i, text in docs.items():
+        kept = [x for x in text.split("\n") if form(x) not in sets or not (label[form(x)] in seen or seen.add(label[form(x)]))]
+        want[i] = "\n".join(kept)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
+    assert got == want
 
 
 def test_tokens_round_trip(docs, texts):
