@@ -8,6 +8,8 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,10 @@ from ledgerflow.plans.reports import ReportPlan
 from ledgerflow.plans.staging import HEADER_DATES, staged_headers
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
-from ledgerflow.session import materialize, scratch_path, spark_host
+from ledgerflow.session import materialize, scratch_path
 from ledgerflow.sources import filings, files
+from ledgerflow.sources.dictionaries import Dictionary
+from ledgerflow.sources.staged_files import FileStage
 from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
@@ -57,34 +61,24 @@ def _plan(spark: SparkSession, folder: str) -> LedgerPlan:
 def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered batch, accepted or rejected under its first failing rule; the rejected ones are logged."""
     checks = _batch_checks(spark, folder)
-    _log(new_store(spark, "batch-log"), checks)
+    new_store(spark, "batch-log").log_rejections(checks.error_log())
     return checks.outcomes()
 
 
 def error_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log of rejected batches: one row per distinct detail of the first failing rule."""
     store = new_store(spark, "batch-log")
-    _log(store, _batch_checks(spark, folder))
+    store.log_rejections(_batch_checks(spark, folder).error_log())
     return store.error_log()
 
 
 def log_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log's entries: one per rejected batch, with its rule, user, host and number of details."""
     store = new_store(spark, "batch-log")
-    _log(store, _batch_checks(spark, folder))
+    store.log_rejections(_batch_checks(spark, folder).error_log())
     return store.entries()
 
 
-def _log(store: LedgerStore, checks: BatchChecks) -> None:
-    """Append what the store's log lacks: details first, so that an entry never stands without them."""
-    store.append_errors(checks.error_log())
-    host = spark_host(store.spark)
-    entries = store.error_log().groupBy("error_id", "batch_id", F.col("rule").alias("message"), "run_user").agg(
-        F.count(F.lit(1)).alias("detail_count")
-    )
-    store.append_entries(entries.withColumns({"logged_at": F.localtimestamp(), "run_host": F.lit(host)}))
-
-
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
     return _batch_checks(spark, folder).wide_values()
 
@@ -232,6 +226,32 @@ def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---- dictionaries -------------------------------------------------------------------------
+
+
+def seed_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The companies, accounts and client addresses of a new ledger, set up from the folder's rows."""
+    return seed_stored_dictionaries(Inputs(spark, folder), scratch_path(spark, "dictionaries"))
+
+
+def seed_stored_dictionaries(inputs: Inputs, root: str) -> DataFrame:
+    """Seed the dictionaries stored under ``root`` and list their entries.
+
+    Companies are taken only while there are none, all at once; accounts and
+    addresses whenever their keys are new. Stored rows never change.
+    """
+    listed = []
+    for name, seeds, key_column, value in (
+        ("companies", inputs.firms, "entity_id", F.col("name")),
+        ("accounts", inputs.bank_accounts, "account_code", F.col("account_no")),
+        ("addresses", inputs.client_addresses, "client_tax_id", client_address("city", "street")),
+    ):
+        stored = Dictionary(inputs.spark, f"{root}/{name}", key_column, seeds.schema)
+        stored.seed(seeds, only_if_empty=name == "companies")
+        listed.append(stored.rows().select(F.lit(name).alias("dictionary"), F.col(key_column).alias("entry_key"), value.alias("value")))
+    return reduce(DataFrame.unionByName, listed)
+
+
 # ---- text built from the dictionaries ----------------------------------------------------
 
 
@@ -486,7 +506,7 @@ def _stage(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFram
     store = new_store(spark, "staging")
     rows, unreadable = files.parse_files(Inputs(spark, folder).raw_files, kind)
     files.stage_batches(rows, store.path(kind))
-    store.append_errors(
+    store.log_rejections(
         unreadable.select(
             F.col("batch_id").alias("error_id"),
             "batch_id",
@@ -498,6 +518,11 @@ def _stage(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(store.path(kind))
 
 
+def stage_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each delivered file: staged, rejected with its problem, or replaced by a newer one."""
+    return FileStage(spark, scratch_path(spark, "file-stage")).stage(Inputs(spark, folder).raw_files)
+
+
 def load_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode, stage, validate and post the delivered raw files into a new ledger store."""
     inputs = Inputs(spark, folder)

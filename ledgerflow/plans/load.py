@@ -29,7 +29,7 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     batch received later than this load's batch for it is kept.
     """
     spark = store.spark
-    store.append_errors(plan.checks.error_log())
+    store.log_rejections(plan.checks.error_log())
 
     if not store.has_clients():
         plan.client_register.select("client_id", "client_name", "address", "client_tax_id").write.mode(

@@ -48,7 +48,8 @@ HEADER_DATES = ("date_from", "date_to", "issued_on")
 STATEMENT_KEY = ["batch_id", "e_key", "p_key", "s_key"]
 
 
-def _with_statement_keys(df: DataFrame) -> DataFrame:
+def with_statement_keys(df: DataFrame) -> DataFrame:
+    """Adds the matching keys of a row's company, month and statement number."""
     return df.withColumns(
         {
             "e_key": key("entity_id"),
@@ -60,7 +61,7 @@ def _with_statement_keys(df: DataFrame) -> DataFrame:
 
 def staged_headers(stmt_headers: DataFrame) -> DataFrame:
     """Distinct staged header rows with entity, period, statement, name and tax keys."""
-    return _with_statement_keys(stmt_headers.dropDuplicates(["batch_id", "row_no"])).withColumns(
+    return with_statement_keys(stmt_headers.dropDuplicates(["batch_id", "row_no"])).withColumns(
         {"n_key": key("client_name"), "t_key": key("client_tax_id")}
     )
 
@@ -73,7 +74,7 @@ def staged_lines(stmt_lines: DataFrame) -> DataFrame:
     one shuffle. The statement key is finer than the batch, so a company that
     delivers most of the data still spreads over many tasks.
     """
-    keyed = _with_statement_keys(stmt_lines)
+    keyed = with_statement_keys(stmt_lines)
     return keyed.repartition(*STATEMENT_KEY).dropDuplicates([*STATEMENT_KEY, "row_no"])
 
 

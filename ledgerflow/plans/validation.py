@@ -10,7 +10,7 @@ row for it. Every join and grouping between staged rows includes
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from ledgerflow.plans.staging import (
     STATEMENT_KEY,
     staged_headers,
     staged_lines,
+    with_statement_keys,
 )
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import Inputs
@@ -273,13 +274,36 @@ class BatchChecks:
             )
         return reduce(DataFrame.unionByName, frames)
 
+    def line_facts(self) -> DataFrame:
+        """All that the rules ask of lines, for each statement and pair of account codes.
+
+        Lines are judged where they are read. Only keys and verdicts are
+        brought together by statement, where copies are dropped and the rest
+        is summed up: one scan and one narrow shuffle of the lines.
+        """
+        too_wide = reduce(lambda a, b: a | b, [F.length(c) > w for c, w in LINE_WIDTHS.items()])
+        unreadable = date("op_date").isNull() | amount("amount").isNull()
+        judged = with_statement_keys(self.lines_raw).select(
+            *STATEMENT_KEY,
+            "row_no",
+            key("sender_code").alias("sender"),
+            key("recipient_code").alias("recipient"),
+            too_wide.alias("wide"),
+            unreadable.alias("bad"),
+        )
+        return (
+            judged.repartition(*STATEMENT_KEY)
+            .dropDuplicates([*STATEMENT_KEY, "row_no"])
+            .groupBy(*STATEMENT_KEY, "sender", "recipient")
+            .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("wide").cast("int")).alias("wide"), F.max(F.col("bad").cast("int")).alias("bad"))
+        )
+
     @cached_property
     def batch_flags(self) -> DataFrame:
         """One row per delivered batch with a flag per rule and distinct row counts.
 
-        The flags come from a few per-batch aggregates that combine on the
-        map side, instead of one shuffle per rule, and the joins between
-        headers and lines run on distinct statement keys rather than on lines.
+        Every rule on lines reads ``line_facts``, which is written once, and
+        the joins between headers and lines run on distinct statement keys.
         """
         h = self.headers
         wide_h = reduce(lambda a, b: a | b, [F.length(c) > w for c, w in HEADER_WIDTHS.items()])
@@ -299,13 +323,9 @@ class BatchChecks:
             "batch_id", F.lit(1).alias("unknown_entity")
         )
 
-        ln = self.lines
-        wide_l = reduce(lambda a, b: a | b, [F.length(c) > w for c, w in LINE_WIDTHS.items()])
-        bad_l = date("op_date").isNull() | amount("amount").isNull()
-        lines = ln.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("line_rows"), F.max(wide_l.cast("int")).alias("wide_l")
-        )
-        line_keys = ln.groupBy(*STATEMENT_KEY).agg(F.max(bad_l.cast("int")).alias("bad"))
+        ln = materialize(self.line_facts(), "line-facts")
+        lines = ln.groupBy("batch_id").agg(F.sum("rows").alias("line_rows"), F.max("wide").alias("wide_l"))
+        line_keys = ln.groupBy(*STATEMENT_KEY).agg(F.max("bad").alias("bad"))
         # A repeated statement number shows as a repeated statement key once
         # the batch is known to hold one company and one month, which the
         # earlier rules establish.
@@ -322,8 +342,8 @@ class BatchChecks:
             .join(head_keys.select(*STATEMENT_KEY), STATEMENT_KEY, "left_semi")
             .select("batch_id").distinct().withColumn("bad_l", F.lit(1))
         )
-        codes = ln.select("batch_id", key("sender_code").alias("code"), F.lit(1).alias("role")).unionByName(
-            ln.select("batch_id", key("recipient_code").alias("code"), F.lit(2).alias("role"))
+        codes = ln.select("batch_id", F.col("sender").alias("code"), F.lit(1).alias("role")).unionByName(
+            ln.select("batch_id", F.col("recipient").alias("code"), F.lit(2).alias("role"))
         ).distinct()
         accounts = self.bank_accounts.select(key("account_code").alias("code")).filter(F.col("code") != "")
         unknown_codes = (
@@ -412,10 +432,17 @@ class BatchChecks:
         The batch ID doubles as the error ID: it is equal within a batch,
         distinct between batches and the same when a load is repeated, so an
         append that skips already-logged batches never logs a batch twice.
+        Details are looked for among the rows of rejected batches only.
         """
-        details = self.rule_details()
+        failed = self.first_failures.select("batch_id")
+        rejected = replace(
+            self,
+            headers_raw=materialize(self.headers_raw.join(failed, "batch_id", "left_semi"), "rejected-headers"),
+            lines_raw=materialize(self.lines_raw.join(failed, "batch_id", "left_semi"), "rejected-lines"),
+            batches=self.batches.join(failed, "batch_id", "left_semi"),
+        )
         return (
-            details.join(self.first_failures.select("batch_id", "rule"), ["batch_id", "rule"], "left_semi")
+            rejected.rule_details().join(self.first_failures.select("batch_id", "rule"), ["batch_id", "rule"], "left_semi")
             .join(self.batches.select("batch_id", F.col("loaded_by").alias("run_user")), "batch_id")
             .select(
                 F.col("batch_id").cast("long").alias("error_id"),

@@ -74,6 +74,12 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def spark_host(spark: SparkSession) -> str:
     """The machine that runs the job's driver, or the cluster's master if Spark does not say."""
     return spark.sparkContext.getConf().get("spark.driver.host", spark.sparkContext.master)

@@ -54,43 +54,50 @@ def _data_lines(text: Column) -> Column:
     return F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
 
 
-def parse_files(raw_files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Staged rows of every readable file of ``kind``, and the files that cannot be read.
+def decoded_files(raw_files: DataFrame, kind: str) -> DataFrame:
+    """``(batch_id, file_name, received_at, lines, problem)`` of every file of ``kind``.
 
-    Returns ``(rows, unreadable)``: rows carry ``batch_id``, ``row_no`` (1-based
-    among data lines), the file's fields in file order and ``received_at``;
-    ``unreadable`` lists ``batch_id``, ``file_name`` and ``reason`` for files with
-    an undefined byte or a line with too few fields.
+    ``problem`` is ``undecodable`` for a file with an undefined byte, else
+    ``short_line`` for one with a line of too few fields, else null.
     """
-    columns = HEADER_COLUMNS if kind == "headers" else LINE_COLUMNS
-    n = len(columns)
-    files = raw_files.filter(F.col("kind") == kind).select(
-        "batch_id",
-        "file_name",
-        "received_at",
-        has_undefined_bytes(F.col("content")).alias("undefined"),
-        _data_lines(decode_cp1250(F.col("content"))).alias("lines"),
-    )
-    files = files.withColumn(
-        "short", F.exists("lines", lambda line: F.size(F.split(line, "\t", n)) < n)
-    )
-    unreadable = files.filter(F.col("undefined") | F.col("short")).select(
-        "batch_id",
-        "file_name",
-        F.when(F.col("undefined"), F.lit("undefined byte")).otherwise(F.lit("short line")).alias("reason"),
+    n = len(HEADER_COLUMNS if kind == "headers" else LINE_COLUMNS)
+    lines = _data_lines(decode_cp1250(F.col("content")))
+    short = F.exists("lines", lambda line: F.size(F.split(line, "\t", n)) < n)
+    return (
+        raw_files.filter(F.col("kind") == kind)
+        .select("batch_id", "file_name", "received_at", has_undefined_bytes(F.col("content")).alias("undefined"), lines.alias("lines"))
+        .withColumn("problem", F.when(F.col("undefined"), "undecodable").when(short, "short_line"))
+        .drop("undefined")
     )
-    fields = F.split(F.col("line"), "\t", n)
-    rows = (
-        files.filter(~F.col("undefined") & ~F.col("short"))
-        .select("batch_id", "received_at", F.posexplode("lines").alias("pos", "line"))
+
+
+def file_rows(files: DataFrame, kind: str, *extra: str) -> DataFrame:
+    """The staged rows of ``decoded_files`` without a problem: ``batch_id``, ``row_no`` from 1, the fields, ``received_at``."""
+    columns = HEADER_COLUMNS if kind == "headers" else LINE_COLUMNS
+    fields = F.split(F.col("line"), "\t", len(columns))
+    return (
+        files.filter(F.col("problem").isNull())
+        .select("batch_id", "received_at", *extra, F.posexplode("lines").alias("pos", "line"))
         .select(
             "batch_id",
             (F.col("pos") + 1).cast("int").alias("row_no"),
             *[fields[i].alias(c) for i, c in enumerate(columns)],
             "received_at",
+            *extra,
         )
     )
-    return rows, unreadable
+
+
+def parse_files(raw_files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Staged rows of every readable file of ``kind``, and the files that cannot be read.
+
+    ``unreadable`` lists their ``batch_id``, ``file_name`` and ``reason``.
+    """
+    files = decoded_files(raw_files, kind)
+    unreadable = files.filter(F.col("problem").isNotNull()).select(
+        "batch_id", "file_name", F.when(F.col("problem") == "undecodable", "undefined byte").otherwise("short line").alias("reason")
+    )
+    return file_rows(files, kind), unreadable
 
 
 def raw_batches(raw_files: DataFrame) -> tuple[DataFrame, DataFrame]:

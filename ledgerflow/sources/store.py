@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.normalize import key
+from ledgerflow.session import path_exists, spark_host
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -83,10 +84,7 @@ class LedgerStore:
 
         The ledger's months are moved into place one by one, without a marker for the whole table.
         """
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table) if table == "ledger" else f"{self.path(table)}/_SUCCESS")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(self.spark, self.path(table) if table == "ledger" else f"{self.path(table)}/_SUCCESS")
 
     def _read(self, table: str, schema) -> DataFrame:
         if self._exists(table):
@@ -148,6 +146,14 @@ class LedgerStore:
         balances.select("entity_id", "opening", "closing").write.parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path("balances"))
 
+    def log_rejections(self, details: DataFrame) -> None:
+        """Log rejected batches that the log lacks: details first, so that an entry never stands without them."""
+        self.append_errors(details)
+        entries = self.error_log().groupBy("error_id", "batch_id", F.col("rule").alias("message"), "run_user").agg(
+            F.count(F.lit(1)).alias("detail_count")
+        )
+        self.append_entries(entries.withColumns({"logged_at": F.localtimestamp(), "run_host": F.lit(spark_host(self.spark))}))
+
     def append_entries(self, entries: DataFrame) -> None:
         """Append the parent entries of batches that have none yet; entries already stored stay as they are."""
         logged = self.entries().select("batch_id")

@@ -209,7 +209,7 @@ class DeliveryStream:
             load_batches(plan, self.store)
             self._update_totals()
         else:
-            self.store.append_errors(checks.error_log())
+            self.store.log_rejections(checks.error_log())
         checks.outcomes().write.mode("append").parquet(self._path("outcomes"))
 
     def _month_keys(self) -> DataFrame:
