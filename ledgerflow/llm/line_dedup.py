@@ -2,10 +2,10 @@
 
 1. Every line long enough to matter is cut into shingles: the eight characters
    from each character on, so that no part of a line goes unseen. Their hashes
-   give each line a MinHash signature of 24 values. Equal lines are one row
+   give each line a MinHash signature of 40 values. Equal lines are one row
    from here on, however often they occur.
-2. Twelve bands of four values each put similar lines into common buckets. At
-   a similarity of 0.8 about nine pairs in 1,000 share none, at 0.9 one in 7,000.
+2. Ten bands of four values each put similar lines into common buckets. At a
+   similarity of 0.8 about five pairs in 1,000 share none, at 0.9 one in 40,000.
 3. The lines of a bucket are compared on full sets of shingles, large buckets
    in blocks, and only confirmed links count.
 4. Links are joined by union-find, and of each component one line stays: the
@@ -34,9 +34,8 @@ SHINGLE = 8
 # Shorter lines hold 12 shingles at most, where one changed character already makes them dissimilar.
 MIN_CHARS = 20
 PERCENT = 80
-VALUES = 24
-# Each band's four values; no two bands have more than one in common.
-BANDS = tuple(tuple((2 * band + step) % VALUES for step in (0, 1, 4, 9)) for band in range(VALUES // 2))
+VALUES = 40
+BAND_VALUES = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,27 +49,34 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return distinct_elements(*char_shingles_of(lines, SHINGLE))
+
+
 def signatures(lines: pa.Array) -> np.ndarray:
-    """A row of ``VALUES`` numbers for each line: the shingle hashes nearest to fixed random numbers, by exclusive or."""
-    hashes, owner = char_shingles_of(lines, SHINGLE)
-    signed = np.zeros((len(lines), VALUES), dtype=np.uint64)
-    held, first = np.unique(owner, return_index=True)
-    if len(held):
-        for k, anchor in enumerate(mix(np.arange(VALUES, dtype=np.uint64))):
-            signed[held, k] = np.minimum.reduceat(hashes ^ anchor, first)
-    return signed
+    """A row of ``VALUES`` numbers for each line, which has a shingle.
+
+    A value is the line's first shingle hash from a fixed random number on, after the greatest hash the smallest:
+    the least one under an order of its own. One sort of the hashes serves all values.
+    """
+    elements, owner = _sets(lines)
+    ends = np.searchsorted(owner, np.arange(len(lines) + 1))
+    ordered = (owner.astype(np.uint64) << np.uint64(52)) | elements
+    row = np.arange(len(lines), dtype=np.uint64)[:, None] << np.uint64(52)
+    anchors = mix(np.arange(VALUES, dtype=np.uint64)) >> np.uint64(12)
+    at = np.searchsorted(ordered, (row | anchors).reshape(-1)).reshape(len(lines), VALUES)
+    return elements[np.where(at < ends[1:, None], at, ends[:-1, None])]
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = batch.column("line")
         for start, stop in text_blocks(lines):
-            values = signatures(lines.slice(start, stop - start))
-            folded = np.zeros((stop - start, len(BANDS)), dtype=np.uint64)
-            for number, band in enumerate(BANDS):
-                for k in band:
-                    folded[:, number] = mix(folded[:, number] + values[:, k], number + 1)
-            offsets = pa.array(np.arange(0, folded.size + 1, len(BANDS), dtype=np.int32))
+            bands = signatures(lines.slice(start, stop - start)).reshape(stop - start, -1, BAND_VALUES)
+            folded = np.zeros(bands.shape[:2], dtype=np.uint64)
+            for k in range(BAND_VALUES):
+                folded = mix(folded + bands[:, :, k], k + 1)
+            offsets = pa.array(np.arange(0, folded.size + 1, folded.shape[1], dtype=np.int32))
             rows = batch.slice(start, stop - start)
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(name) for name in ("doc_id", "at", "key")), pa.ListArray.from_arrays(offsets, pa.array(folded.reshape(-1).view(np.int64)))],
@@ -78,10 +84,6 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return distinct_elements(*char_shingles_of(lines, SHINGLE))
-
-
 def _occurrences(places: DataFrame) -> DataFrame:
     """A row for each distinct line: ``key``, the smallest ``doc_id`` and whether it is found ``again``."""
     return (

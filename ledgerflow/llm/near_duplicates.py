@@ -90,7 +90,10 @@ def _signed(size: int):
 
 
 def _reached(ids: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the smallest id that links of at least ``percent`` similarity reach from it."""
+    """For each set the smallest id that links of at least ``percent`` similarity reach from it.
+
+    Sets that are already joined are not compared again, so a group that resembles its first member costs one pass.
+    """
     n = len(ids)
     _, dense = np.unique(elements, return_inverse=True)
     cut = np.searchsorted(owner, np.arange(n + 1))
@@ -98,11 +101,18 @@ def _reached(ids: np.ndarray, elements: np.ndarray, owner: np.ndarray, percent:
     mark = np.zeros(int(dense.max()) + 1, dtype=np.int64)
     label = np.arange(n)
     for i in range(n - 1):
+        apart = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+        # No more than the smaller set can be common to both.
+        apart = apart[100 * np.minimum(sizes[i], sizes[apart]) >= percent * np.maximum(sizes[i], sizes[apart])]
+        if not len(apart):
+            continue
         own = dense[cut[i]:cut[i + 1]]
         mark[own] = 1
-        common = np.add.reduceat(mark[dense[cut[i + 1]:]], cut[i + 1:-1] - cut[i + 1])
+        begins = np.cumsum(sizes[apart]) - sizes[apart]
+        places = np.arange(sizes[apart].sum()) + np.repeat(cut[apart] - begins, sizes[apart])
+        common = np.add.reduceat(mark[dense[places]], begins)
         mark[own] = 0
-        linked = i + 1 + np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1:] - common))
+        linked = apart[100 * common >= percent * (sizes[i] + sizes[apart] - common)]
         if len(linked):
             joined = np.unique(np.append(label[linked], label[i]))
             label[np.isin(label, joined)] = joined[0]

@@ -168,17 +168,16 @@ def shingles_of(words: Words, size: int, short_whole: bool = False) -> tuple[np.
 
 
 def char_shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` characters inside one text, in order, and the text of each; a shorter text gives itself."""
+    """Hashes of all runs of ``size`` characters inside one text, in order, and the text of each; a shorter text has none."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    begins = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of characters
-    first = np.searchsorted(begins, offsets)
-    counts = np.diff(first)
-    runs = np.where(counts > 0, np.maximum(counts - size, 0) + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), runs)
-    at = np.arange(len(owner)) + np.repeat(first[:-1] - (np.cumsum(runs) - runs), runs)
-    start, end = begins[at], begins[np.minimum(at + size, first[1:][owner])]
+    begins = np.flatnonzero((data & 0xC0) != 0x80)  # of characters
+    if len(begins) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[False][data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(data) + 1)[start]), owner
+    sums = sums[np.append(begins, len(data))]
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(begins, offsets - offsets[0])))
+    whole = owner[:len(owner) - size + 1] == owner[size - 1:]
+    hashes = (sums[size:] - sums[:-size]) * _powers_of(_BASE_INVERSE, len(data))[begins[:len(whole)]]
+    return mix(hashes[whole]), owner[:len(whole)][whole]

@@ -232,7 +232,7 @@ def test_a_shingle_begins_at_every_character():
     rng = random.Random(9)
     lines = ["".join(rng.choices("ab漢é𐐀 ", k=n)) for n in (0, 1, 7, 8, 9, 20, 300)]
     hashes, owner = char_shingles_of(pa.array(lines), 8)
-    made = [(at, line[k:k + 8]) for at, line in enumerate(lines) if line for k in range(max(1, len(line) - 7))]
+    made = [(at, line[k:k + 8]) for at, line in enumerate(lines) for k in range(len(line) - 7)]
     assert owner.tolist() == [at for at, _ in made]
     known = {}
     assert all(known.setdefault(shingle, h) == h for (_, shingle), h in zip(made, hashes.tolist())) and len(set(known.values())) == len(known)
