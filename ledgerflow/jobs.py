@@ -21,10 +21,12 @@ from ledgerflow.functions.normalize import (
     date,
     date_text,
     entity_address,
+    key,
     period_first_day,
     period_last_day,
     tax_id_without_prefix,
 )
+from ledgerflow.operators.ids import sequential_ids
 from ledgerflow.plans import analytics, versions
 from ledgerflow.plans.audit import audit_constraints as _audit
 from ledgerflow.plans.filing import filing_fragments
@@ -39,7 +41,7 @@ from ledgerflow.plans.reports import ReportPlan
 from ledgerflow.plans.staging import HEADER_DATES, staged_headers
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
-from ledgerflow.session import materialize, scratch_path
+from ledgerflow.session import materialize, path_exists, scratch_path
 from ledgerflow.sources import filings, files
 from ledgerflow.sources.dictionaries import Dictionary
 from ledgerflow.sources.staged_files import FileStage
@@ -527,23 +529,69 @@ def load_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode, stage, validate and post the delivered raw files into a new ledger store."""
     inputs = Inputs(spark, folder)
     store = new_store(spark, "file-load")
-    header_rows, _ = files.parse_files(inputs.raw_files, "headers")
-    line_rows, _ = files.parse_files(inputs.raw_files, "lines")
-    files.stage_batches(header_rows, store.path("staging/headers"))
-    files.stage_batches(line_rows, store.path("staging/lines"))
+    _stage_rows(inputs, store)
+    return load_batches(plan_for_store(_staged_plan(inputs, store), store), store)
+
+
+def _stage_rows(inputs: Inputs, store: LedgerStore) -> None:
+    for kind in ("headers", "lines"):
+        files.stage_batches(files.parse_files(inputs.raw_files, kind)[0], store.path(f"staging/{kind}"))
+
+
+def _staged_plan(inputs: Inputs, store: LedgerStore) -> LedgerPlan:
+    """The load of the rows staged in a store."""
     batches, rejections = files.raw_batches(inputs.raw_files)
-    rejections = materialize(rejections, "file-rejections")
     checks = BatchChecks(
-        headers_raw=spark.read.schema(_HEADER_STAGE_SCHEMA).parquet(store.path("staging/headers")),
-        lines_raw=spark.read.schema(_LINE_STAGE_SCHEMA).parquet(store.path("staging/lines")),
+        headers_raw=inputs.spark.read.schema(_HEADER_STAGE_SCHEMA).parquet(store.path("staging/headers")),
+        lines_raw=inputs.spark.read.schema(_LINE_STAGE_SCHEMA).parquet(store.path("staging/lines")),
         batches=batches,
         firms=inputs.firms,
         bank_accounts=inputs.bank_accounts,
         client_addresses=inputs.client_addresses,
-        rejections=rejections,
+        rejections=materialize(rejections, "file-rejections"),
+    )
+    return LedgerPlan(checks, inputs.client_register, inputs.opening_balances)
+
+
+def filings_from_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered raw files turned into a ledger and one XML filing for each of its company-months."""
+    return file_delivered_statements(Inputs(spark, folder), scratch_path(spark, "delivered-filings"))
+
+
+def file_delivered_statements(inputs: Inputs, root: str) -> DataFrame:
+    """Stage, load and file the delivered files under ``root``; a run that was stopped goes on after its last finished stage.
+
+    Returns each filing's company, month and number of statements, with the
+    row count and debit total that its file prints. The last two are null for
+    a file that does not parse or whose totals are not those of its rows.
+    """
+    spark = inputs.spark
+    store = LedgerStore(spark, f"{root}/ledger-store")
+    filing_path = f"{root}/filings"
+
+    def load() -> None:
+        load_batches(_staged_plan(inputs, store), store)
+
+    def months() -> DataFrame:
+        """The ledger's months, numbered in order, so that every run gives a filing the same number."""
+        found = store.ledger().groupBy("entity_id", "period").agg(F.count_distinct(key("statement_no")).alias("statements"))
+        return sequential_ids(found, ["entity_id", "period"], "request_id")
+
+    def write() -> None:
+        requests = months().select("request_id", "entity_id", "period", F.localtimestamp().alias("requested_at"), F.lit("xml").alias("output"))
+        filings.write_filings(filing_fragments(ReportPlan(_staged_plan(inputs, store), requests)), filing_path)
+
+    for name, stage in (("staged", lambda: _stage_rows(inputs, store)), ("loaded", load), ("written", write)):
+        done = f"{root}/finished/{name}"
+        if not path_exists(spark, f"{done}/_SUCCESS"):
+            stage()
+            spark.range(1).write.mode("overwrite").parquet(done)
+    if store.ledger().isEmpty():
+        return spark.createDataFrame([], "entity_id string, period string, statements bigint, row_count bigint, debits string")
+    checked = filings.check_filings(spark, filing_path)
+    return months().join(checked, "request_id", "left").select(
+        "entity_id", "period", "statements", F.when(F.col("valid"), F.col("row_count")).alias("row_count"), F.when(F.col("valid"), F.col("debits")).alias("debits")
     )
-    plan = LedgerPlan(checks, inputs.client_register, inputs.opening_balances)
-    return load_batches(plan_for_store(plan, store), store)
 
 
 def client_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
