@@ -30,6 +30,7 @@ from ledgerflow.operators.ids import sequential_ids
 from ledgerflow.plans import analytics, versions
 from ledgerflow.plans.audit import audit_constraints as _audit
 from ledgerflow.plans.filing import filing_fragments
+from ledgerflow.plans.history import filing_corrections
 from ledgerflow.plans.ledger import (
     LedgerPlan,
     closing_balances as _closing_balances,
@@ -43,6 +44,7 @@ from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
 from ledgerflow.session import materialize, path_exists, scratch_path
 from ledgerflow.sources import filings, files
+from ledgerflow.sources.change_feed import ChangeFeed
 from ledgerflow.sources.dictionaries import Dictionary
 from ledgerflow.sources.staged_files import FileStage
 from ledgerflow.sources.store import LedgerStore
@@ -362,6 +364,11 @@ def write_filing_files(spark: SparkSession, folder: str, path: str) -> DataFrame
     return filings.check_filings(spark, path)
 
 
+def filing_corrections_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested filings whose month was reloaded with other lines since, with what changed."""
+    return filing_corrections(_plan(spark, folder), Inputs(spark, folder).filing_requests)
+
+
 def classify_filing_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _reports(spark, folder).classify_requests()
 
@@ -453,6 +460,11 @@ def forecast_entity_debits(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.forecast_entity_debits(_ledger(spark, folder))
 
 
+def intercompany_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """What the filing companies paid each other, net per month and currency."""
+    return analytics.intercompany_balances(_ledger(spark, folder))
+
+
 def flag_unusual_payments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.flag_unusual_payments(_ledger(spark, folder))
 
@@ -479,6 +491,13 @@ def rerun_statement_load(spark: SparkSession, folder: str, store_root: str) -> D
     return load_batches(plan, store)
 
 
+def ledger_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each accepted delivery added to or removed from the ledger, published to a new stored feed."""
+    feed = ChangeFeed(spark, scratch_path(spark, "change-feed"))
+    feed.publish(_plan(spark, folder))
+    return feed.changes()
+
+
 # ---- delivered raw files ---------------------------------------------------------------------
 
 _HEADER_STAGE_SCHEMA = (

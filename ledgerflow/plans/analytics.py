@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.normalize import key, period_first_day, period_is_valid
 from ledgerflow.operators.components import connected_components, with_component_sizes
 from ledgerflow.plans.ledger import account_lookup
+from ledgerflow.session import materialize
 
 WIDE_MONEY = "decimal(38,4)"
 
@@ -363,3 +364,36 @@ def statement_reconciliation(ledger: DataFrame, booked_balances: DataFrame) -> D
         (opening - F.col("lines_total").cast("decimal(30,4)") - F.col("booked_closing")).cast("decimal(38,4)").alias("line_difference"),
         (opening - F.col("carried")).cast("decimal(38,4)").alias("carry_difference"),
     )
+
+
+def intercompany_balances(ledger: DataFrame) -> DataFrame:
+    """What each two filing companies paid each other per month and currency.
+
+    An account belongs to the company with the most lines that it sends, then
+    to the smaller ``entity_id``. The ledger is read once and summed up by
+    account before owners are looked up, so an account that most lines name
+    is joined once for each company, month and currency.
+    """
+    flows = materialize(
+        ledger.groupBy("entity_id", key("sender_code").alias("sender"), key("recipient_code").alias("recipient"),
+                       key("period").alias("period"), key("currency").alias("currency"))
+        .agg(F.sum("amount").cast(WIDE_MONEY).alias("paid"), F.count(F.lit(1)).alias("lines")),
+        "account-flows",
+    )
+    sent = flows.groupBy("sender", "entity_id").agg(F.sum("lines").alias("lines"))
+    owners = sent.groupBy(F.col("sender").alias("recipient")).agg(
+        F.min(F.struct((-F.col("lines")).alias("most"), "entity_id"))["entity_id"].alias("payee")
+    )
+    payer, payee = F.col("entity_id"), F.col("payee")
+    nothing = F.lit(0).cast(WIDE_MONEY)
+    return (
+        flows.join(owners, "recipient")
+        .filter(payer != payee)
+        .groupBy("period", "currency", F.least(payer, payee).alias("company_a"), F.greatest(payer, payee).alias("company_b"))
+        .agg(
+            F.sum(F.when(payer < payee, F.col("paid")).otherwise(nothing)).cast(WIDE_MONEY).alias("a_to_b"),
+            F.sum(F.when(payer > payee, F.col("paid")).otherwise(nothing)).cast(WIDE_MONEY).alias("b_to_a"),
+            F.sum(F.when(payer < payee, F.col("paid")).otherwise(-F.col("paid"))).cast(WIDE_MONEY).alias("net"),
+            F.sum("lines").alias("payments"),
+        )
+    )

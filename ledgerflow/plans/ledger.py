@@ -106,6 +106,11 @@ class LedgerPlan:
             entity_lookup(self.checks.firms), "e_key"
         )
 
+    @cached_property
+    def suppliers(self) -> DataFrame:
+        """Every accepted batch as ``batch_months`` has it, with the company's stored code."""
+        return self.batch_months.join(entity_lookup(self.checks.firms), "e_key")
+
     def replaced_months(self) -> DataFrame:
         """Accepted batches whose company-month a later accepted batch replaced."""
         earlier = (
@@ -187,12 +192,13 @@ class LedgerPlan:
 
     # ---- the ledger -----------------------------------------------------------
 
-    @cached_property
-    def statements(self) -> DataFrame:
-        """Header rows of the winning batches, typed, with client and company."""
-        heads = self.checks.headers.drop("entity_id").join(self.winners.select("batch_id", "entity_id"), "batch_id")
-        heads = self.resolve(heads, self.clients_after_load())
-        return heads.select(
+    def _headers_of(self, suppliers: DataFrame) -> DataFrame:
+        """Header rows of the batches in ``suppliers(batch_id, entity_id)``, with the company's stored code."""
+        return self.checks.headers.drop("entity_id").join(suppliers.select("batch_id", "entity_id"), "batch_id")
+
+    @staticmethod
+    def _typed(headers: DataFrame) -> DataFrame:
+        return headers.select(
             *STATEMENT_KEY,
             "row_no",
             "entity_id",
@@ -207,12 +213,27 @@ class LedgerPlan:
             "t_key",
         )
 
+    @cached_property
+    def statements(self) -> DataFrame:
+        """Header rows of the winning batches, typed, with client and company."""
+        return self._typed(self.resolve(self._headers_of(self.winners), self.clients_after_load()))
+
     @cached_property
     def lines(self) -> DataFrame:
         """Ledger lines with internal columns: account numbers and staged counterparty."""
-        winner_ids = self.winners.select("batch_id")
-        lines = self.checks.lines.join(winner_ids, "batch_id", "left_semi")
-        st = self.statements.select(
+        return self._lines_of(self.winners, self.statements)
+
+    def supplied_lines(self, suppliers: DataFrame) -> DataFrame:
+        """The lines of accepted batches as the ledger holds or once held them, without client IDs.
+
+        ``suppliers(batch_id, entity_id)`` may name batches that later ones replaced.
+        """
+        headers = self._headers_of(suppliers).withColumn("client_id", F.lit(None).cast("long"))
+        return self._lines_of(suppliers, self._typed(headers)).select(*(c for c in LEDGER_COLUMNS if c != "client_id"))
+
+    def _lines_of(self, suppliers: DataFrame, statements: DataFrame) -> DataFrame:
+        lines = self.checks.lines.join(suppliers.select("batch_id"), "batch_id", "left_semi")
+        st = statements.select(
             *STATEMENT_KEY,
             F.col("entity_id").alias("st_entity_id"),
             F.col("period").alias("st_period"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans.ledger import LEDGER_COLUMNS, LedgerPlan, closing_balances
 from ledgerflow.session import materialize
 from ledgerflow.sources.store import LedgerStore
+from ledgerflow.sources.tables import Inputs
 
 
 def _newest(df: DataFrame, prefix: str) -> DataFrame:
@@ -57,6 +58,35 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     return spark.read.schema(store.ledger().schema).parquet(store.path("ledger")).select(*LEDGER_COLUMNS)
 
 
+def reload_rejected(inputs: Inputs, store: LedgerStore) -> DataFrame:
+    """Judge the batches in the store's error log again and load those that now pass.
+
+    For use after missing accounts or addresses were added to the
+    dictionaries in ``inputs``. The log keeps its entries. An accepted batch
+    is ``loaded`` if it now supplies its company-month and ``outdated`` if a
+    newer one does. Doing this again changes nothing.
+    """
+    before = materialize(store.entries().select("batch_id", F.col("message").alias("rule_before")), "rejected-before")
+    rejected = before.select("batch_id")
+    again = inputs.with_tables(
+        **{name: inputs.table(name).join(rejected, "batch_id", "left_semi") for name in ("deliveries", "stmt_headers", "stmt_lines")}
+    )
+    plan = plan_for_store(LedgerPlan.from_inputs(again), store)
+    loaded = load_batches(plan, store).groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    rule = F.col("rule_after")
+    return (
+        before.join(plan.checks.outcomes().select("batch_id", F.col("rule").alias("rule_after")), "batch_id")
+        .join(loaded, "batch_id", "left")
+        .select(
+            "batch_id",
+            "rule_before",
+            "rule_after",
+            F.when(rule.isNotNull(), "rejected").when(F.col("lines").isNotNull(), "loaded").otherwise("outdated").alias("outcome"),
+            F.coalesce("lines", F.lit(0)).cast("long").alias("lines_loaded"),
+        )
+    )
+
+
 def plan_for_store(plan: LedgerPlan, store: LedgerStore) -> LedgerPlan:
     """The same load, resolving clients against the store's register when it has one."""
     if store.has_clients():

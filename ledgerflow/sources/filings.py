@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import materialize
+
 # A transaction row's elements, in the order in which a filing prints them, and what they hold.
 ROW_ELEMENTS = {
     "NumerWiersza": "row_label",
@@ -104,3 +106,30 @@ def check_filings(spark: SparkSession, path: str) -> DataFrame:
     return filing_files(spark, path).join(read, "request_id", "left").select(
         "request_id", "file_path", "row_count", "debits", F.coalesce("valid", F.lit(False)).alias("valid")
     )
+
+
+def import_filings(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Read an archive of filings back into one table of typed transactions, ``<target>/transactions``.
+
+    Of the filings for one tax ID and first day, the one created last counts,
+    then the one with the greatest request ID. Files that do not parse are
+    listed in ``<target>/damaged`` and count for nothing. Texts are taken as
+    printed; an empty one stays an empty text.
+    """
+    parsed = materialize(read_filings(spark, path), "parsed-filings")
+    filing_files(spark, path).join(parsed.select("request_id"), "request_id", "left_anti").write.mode("overwrite").parquet(f"{target}/damaged")
+    latest = parsed.groupBy("tax_id", "date_from").agg(
+        F.max(F.struct(F.col("created_at").try_cast("timestamp_ntz").alias("created"), "request_id"))["request_id"].alias("request_id")
+    )
+    rows = parsed.join(latest.select("request_id"), "request_id", "left_semi").select(
+        "request_id", "tax_id", F.col("date_from").try_cast("date").alias("date_from"), F.posexplode("rows").alias("position", "row")
+    )
+    types = {"op_date": "date", "amount": "decimal(19,2)"}
+    fields = [
+        F.col("row")[name].try_cast(types[name]).alias(name) if name in types else F.coalesce(F.col("row")[name], F.lit("")).alias(name)
+        for name in ROW_ELEMENTS.values()
+    ]
+    rows.select("request_id", (F.col("position") + 1).cast("long").alias("ordinal"), "tax_id", "date_from", *fields).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/transactions")
+    return spark.read.parquet(f"{target}/transactions")

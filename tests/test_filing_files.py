@@ -60,3 +60,25 @@ def test_damaged_and_wrong_files_are_not_valid(spark, folder, tmp_path):
         (target / "file.xml").write_text(changed, newline="")
     checked = filings.check_filings(spark, str(tmp_path / "changed")).collect()
     assert sorted((r.request_id, r.valid) for r in checked) == [(n, False) for n in range(5)]
+
+
+def test_an_archive_is_read_back_into_one_table(spark, tmp_path):
+    lines = sample.lines()
+    lines[0][9], lines[1][9], lines[2][9] = " Mąka\r\nżytnia <2>\t& ", "", "  "
+    when = [dt.datetime(2023, 6, d) for d in (9, 6, 9, 12)]
+    requests = [(n, "MK07", "202305", t, "xml") for n, t in enumerate(when, start=1)]
+    folder = sample.write_tables(spark, sample.headers(), lines, requests=requests)
+    path, target = str(tmp_path / "filings"), str(tmp_path / "imported")
+    jobs.write_filing_files(spark, folder, path)
+    (newest,) = glob.glob(f"{path}/request_id=4/part-*")
+    text = open(newest, newline="").read()
+    open(newest, "w", newline="").write(text[:len(text) // 2])
+    for checksum in glob.glob(f"{path}/request_id=4/.part-*.crc"):
+        open(checksum, "wb").close()
+    rows = sorted(filings.import_filings(spark, path, target).collect(), key=lambda r: r.ordinal)
+    # Request 4 is damaged; 3 was created when 1 was and has the greater number.
+    assert [(r.request_id, r.ordinal) for r in rows] == [(3, n) for n in range(1, 8)]
+    assert [r.description for r in rows[:3]] == [" Mąka\r\nżytnia <2>\t& ", "", "  "]
+    assert (rows[0].tax_id, rows[0].date_from, rows[0].op_date, str(rows[0].amount)) == (
+        "7319999990", dt.date(2023, 5, 1), dt.date(2023, 5, 3), "212.40")
+    assert [r.request_id for r in spark.read.parquet(f"{target}/damaged").collect()] == [4]
