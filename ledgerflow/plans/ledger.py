@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import MONEY, amount, client_address, date, key
 from ledgerflow.operators.ids import sequential_ids
-from ledgerflow.plans.staging import STATEMENT_KEY, lines_with_header
+from ledgerflow.plans.staging import STATEMENT_KEY, staged_lines
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.sources.tables import Inputs
 
@@ -223,6 +223,11 @@ class LedgerPlan:
         """Ledger lines with internal columns: account numbers and staged counterparty."""
         return self._lines_of(self.winners, self.statements)
 
+    def lines_of_months(self, months: DataFrame) -> DataFrame:
+        """As ``lines``, for the company-months in ``months(e_key, p_key)`` only; other batches are not read through."""
+        suppliers = self.winners.join(months, ["e_key", "p_key"], "left_semi")
+        return self._lines_of(suppliers, self._typed(self.resolve(self._headers_of(suppliers), self.clients_after_load())))
+
     def supplied_lines(self, suppliers: DataFrame) -> DataFrame:
         """The lines of accepted batches as the ledger holds or once held them, without client IDs.
 
@@ -232,7 +237,8 @@ class LedgerPlan:
         return self._lines_of(suppliers, self._typed(headers)).select(*(c for c in LEDGER_COLUMNS if c != "client_id"))
 
     def _lines_of(self, suppliers: DataFrame, statements: DataFrame) -> DataFrame:
-        lines = self.checks.lines.join(suppliers.select("batch_id"), "batch_id", "left_semi")
+        # Rows of other batches are left out before the rest is shuffled.
+        lines = staged_lines(self.checks.lines_raw.join(suppliers.select("batch_id"), "batch_id", "left_semi"))
         st = statements.select(
             *STATEMENT_KEY,
             F.col("entity_id").alias("st_entity_id"),

@@ -27,7 +27,7 @@ from ledgerflow.functions.normalize import (
     tax_id_without_prefix,
 )
 from ledgerflow.operators.ids import ordinals_within
-from ledgerflow.plans.ledger import LEDGER_COLUMNS, LedgerPlan, closing_balances, entity_lookup, statement_keys
+from ledgerflow.plans.ledger import LedgerPlan, closing_balances, entity_lookup, statement_keys
 from ledgerflow.session import materialize
 
 # Fixed values of the filing header: form, schema, system code, variant,
@@ -76,25 +76,31 @@ class ReportPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Ledger lines with matching keys and the register's client name and address.
+        """Ledger lines of the requested months, with matching keys and the register's client name and address.
 
-        Every report and filing section reads these lines, so they are
-        written once to the checkpoint folder and each section scans them
-        instead of recomputing the load.
+        Every report and the rows of filings read these lines, so they are
+        written once to the checkpoint folder.
         """
         clients = self.ledger_plan.clients_after_load().select(
             "client_id",
             F.col("client_name").alias("reg_client_name"),
             F.col("address").alias("reg_client_address"),
         )
-        lines = self.ledger_plan.lines.join(clients, "client_id", "left")
+        lines = self.ledger_plan.lines_of_months(self.requests.filter("entity_known")).join(clients, "client_id", "left")
         return materialize(lines, "report-lines").withColumns(
             {"e_key": key("entity_id"), "p_key": F.col("period")}
         )
 
-    def ledger(self) -> DataFrame:
-        """The ledger lines in the ledger's column order."""
-        return self.lines.select(*LEDGER_COLUMNS)
+    @cached_property
+    def months(self) -> DataFrame:
+        """One row per company-month of the whole ledger: all that totals, balances and accounts need of it."""
+        totals = self.ledger_plan.lines.groupBy("entity_id", "period").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("amount").alias("month_total"),
+            F.sum(F.col("amount").cast("decimal(19,2)")).alias("printed_total"),
+            F.max("sender_account_no").alias("account_period"),
+        )
+        return materialize(totals, "ledger-months").withColumns({"e_key": key("entity_id"), "p_key": F.col("period")})
 
     def request_lines(self, kind: str) -> DataFrame:
         """One row per request of one kind and ledger line of its company-month."""
@@ -134,7 +140,7 @@ class ReportPlan:
     def report_details(self) -> DataFrame:
         return (
             self.request_lines("details")
-            .join(statement_keys(self.lines), ["entity_id", "period", "statement_no"])
+            .join(statement_keys(self.ledger_plan.statements), ["entity_id", "period", "statement_no"])
             .select(
                 "request_id",
                 "batch_id",
@@ -187,9 +193,8 @@ class ReportPlan:
         )
 
     def filing_account(self) -> DataFrame:
-        overall = self.lines.agg(F.max("sender_account_no")).first()[0]
-        per_month = self.lines.groupBy("e_key", "p_key").agg(F.max("sender_account_no").alias("account_period"))
-        return self.filings.join(per_month, ["e_key", "p_key"], "left").select(
+        overall = self.months.agg(F.max("account_period")).first()[0]
+        return self.filings.join(self.months.select("e_key", "p_key", "account_period"), ["e_key", "p_key"], "left").select(
             "request_id",
             F.lit(overall).cast("string").alias("account_reference"),
             "account_period",
@@ -197,7 +202,7 @@ class ReportPlan:
 
     def balances(self) -> DataFrame:
         """Stored whole-history balances after the load, one row per balance row."""
-        return closing_balances(self.ledger_plan.opening_balances, self.ledger())
+        return closing_balances(self.ledger_plan.opening_balances, self.months.withColumnRenamed("month_total", "amount"))
 
     def filing_balances(self) -> DataFrame:
         bal = self.balances().withColumn("e_key", key("entity_id"))
@@ -232,12 +237,8 @@ class ReportPlan:
 
     def control_totals(self) -> DataFrame:
         """The control totals, and ``debits_printed``: the sum of the month's amounts as its rows print them."""
-        per_month = self.lines.groupBy("e_key", "p_key").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.sum("amount").alias("month_total"),
-            F.sum(F.col("amount").cast("decimal(19,2)")).alias("printed_total"),
-        )
-        per_entity = self.lines.groupBy("e_key").agg(F.sum("amount").alias("entity_total"))
+        per_month = self.months.drop("entity_id", "period")
+        per_entity = self.months.groupBy("e_key").agg(F.sum("month_total").alias("entity_total"))
 
         def text(c: str):
             return F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)").cast("string")
@@ -256,7 +257,7 @@ class ReportPlan:
         )
 
     def classify_requests(self) -> DataFrame:
-        counts = self.lines.groupBy("e_key", "p_key").agg(F.count(F.lit(1)).alias("ledger_lines"))
+        counts = self.months.select("e_key", "p_key", F.col("row_count").alias("ledger_lines"))
         earlier = (
             Window.partitionBy("e_key", "p_key", "kind")
             .orderBy("requested_at", "request_id")

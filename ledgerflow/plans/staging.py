@@ -76,24 +76,3 @@ def staged_lines(stmt_lines: DataFrame) -> DataFrame:
     """
     keyed = with_statement_keys(stmt_lines)
     return keyed.repartition(*STATEMENT_KEY).dropDuplicates([*STATEMENT_KEY, "row_no"])
-
-
-def lines_with_header(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines whose statement key matches a header row of their batch.
-
-    Header columns that the ledger needs are carried along with an ``h_``
-    prefix. Lines without a header are dropped, as the load drops them.
-    """
-    h = headers.select(
-        *STATEMENT_KEY,
-        F.col("row_no").alias("h_row_no"),
-        F.col("statement_no").alias("h_statement_no"),
-        F.col("date_from").alias("h_date_from"),
-        F.col("date_to").alias("h_date_to"),
-        F.col("issued_on").alias("h_issued_on"),
-        F.col("client_name").alias("h_client_name"),
-        F.col("client_tax_id").alias("h_client_tax_id"),
-        F.col("n_key").alias("h_n_key"),
-        F.col("t_key").alias("h_t_key"),
-    )
-    return lines.join(h, STATEMENT_KEY, "inner")

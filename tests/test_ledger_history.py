@@ -10,6 +10,7 @@ from ledgerflow import jobs
 from ledgerflow.plans.history import CONTENT
 from ledgerflow.plans.ledger import LedgerPlan
 from ledgerflow.plans.load import load_batches, reload_rejected
+from ledgerflow.plans.reports import ReportPlan
 from ledgerflow.sources.change_feed import ChangeFeed
 from ledgerflow.sources.tables import Inputs
 from tests import sample
@@ -125,6 +126,15 @@ def test_rejected_batches_load_once_their_accounts_are_known(spark, folder, tmp_
         assert {r.entity_id: r.closing for r in store.balances().collect()}["MK07"] == Decimal("2500")
 
 
+def test_reports_write_requested_months_only(spark, folder):
+    inputs = Inputs(spark, folder)
+    asked = inputs.filing_requests.filter("request_id = 3")
+    plan = ReportPlan(LedgerPlan.from_inputs(inputs), asked)
+    assert {(r.batch_id, r.period) for r in plan.lines.collect()} == {(5, "202304")}
+    whole = {r.request_id: (r.debits_reference, r.debits_period) for r in plan.filing_controls().collect()}
+    assert whole == {3: ("9987.35", "5000.00")}
+
+
 def test_companies_net_what_they_paid_each_other(spark):
     from ledgerflow.plans.analytics import intercompany_balances
 
