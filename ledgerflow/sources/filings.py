@@ -74,6 +74,7 @@ def read_filings(spark: SparkSession, path: str) -> DataFrame:
         .option("rowTag", "tns:JPK")
         .option("ignoreSurroundingSpaces", "false")
         .option("columnNameOfCorruptRecord", "damaged")
+        .option("ignoreCorruptFiles", "true")  # a file cut off inside a character ends only its own reading
         .load(path)
         .withColumn("file_path", F.col("_metadata.file_path"))
     )

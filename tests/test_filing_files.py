@@ -62,6 +62,19 @@ def test_damaged_and_wrong_files_are_not_valid(spark, folder, tmp_path):
     assert sorted((r.request_id, r.valid) for r in checked) == [(n, False) for n in range(5)]
 
 
+def test_a_file_cut_inside_a_character_is_damaged_and_others_are_read(spark, folder, tmp_path):
+    path = str(tmp_path / "filings")
+    jobs.write_filing_files(spark, folder, path)
+    whole = open(glob.glob(f"{path}/request_id=1/part-*")[0], "rb").read()
+    for number, content in enumerate([whole, whole[:whole.index("ż".encode()) + 1] + b"\n"]):
+        target = tmp_path / "archive" / f"request_id={number}"
+        target.mkdir(parents=True)
+        (target / "file.xml").write_bytes(content)
+    rows = filings.import_filings(spark, str(tmp_path / "archive"), str(tmp_path / "imported")).collect()
+    assert [r.request_id for r in rows] == [0] * 7
+    assert [r.request_id for r in spark.read.parquet(str(tmp_path / "imported/damaged")).collect()] == [1]
+
+
 def test_an_archive_is_read_back_into_one_table(spark, tmp_path):
     lines = sample.lines()
     lines[0][9], lines[1][9], lines[2][9] = " Mąka\r\nżytnia <2>\t& ", "", "  "
