@@ -238,7 +238,7 @@ class LedgerPlan:
 
     def _lines_of(self, suppliers: DataFrame, statements: DataFrame) -> DataFrame:
         # Rows of other batches are left out before the rest is shuffled.
-        lines = staged_lines(self.checks.lines_raw.join(suppliers.select("batch_id"), "batch_id", "left_semi"))
+        lines = staged_lines(self.checks.lines_raw.join(suppliers.select("batch_id"), "batch_id", "left_semi"), self.checks.line_tasks)
         st = statements.select(
             *STATEMENT_KEY,
             F.col("entity_id").alias("st_entity_id"),

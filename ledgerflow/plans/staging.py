@@ -47,6 +47,25 @@ HEADER_DATES = ("date_from", "date_to", "issued_on")
 
 STATEMENT_KEY = ["batch_id", "e_key", "p_key", "s_key"]
 
+# Lines that a task sorts, on average, where there are more than a few tasks' worth of them.
+TASK_LINES = 250_000
+
+
+def line_tasks(stmt_lines: DataFrame) -> int | None:
+    """How many tasks share the sorting of these lines, or None if they are few and Spark may choose."""
+    tasks = stmt_lines.count() // TASK_LINES + 1
+    return tasks if tasks > stmt_lines.sparkSession.sparkContext.defaultParallelism else None
+
+
+def by_statement(lines: DataFrame, tasks: int | None) -> DataFrame:
+    """Lines with each statement's in one task.
+
+    The number of tasks follows the number of lines. Left to itself, Spark
+    joins small shuffled blocks, and as lines compress well, a task would sort
+    millions of them.
+    """
+    return lines.repartition(*([tasks] if tasks else []), *STATEMENT_KEY)
+
 
 def with_statement_keys(df: DataFrame) -> DataFrame:
     """Adds the matching keys of a row's company, month and statement number."""
@@ -66,13 +85,13 @@ def staged_headers(stmt_headers: DataFrame) -> DataFrame:
     )
 
 
-def staged_lines(stmt_lines: DataFrame) -> DataFrame:
+def staged_lines(stmt_lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct staged line rows with entity, period and statement keys.
 
     Rows are clustered by statement key before the copies are dropped, so the
     de-duplication and the later join to headers on the statement key share
     one shuffle. The statement key is finer than the batch, so a company that
-    delivers most of the data still spreads over many tasks.
+    delivers most of the data still spreads over many tasks, as many as
+    ``line_tasks`` says.
     """
-    keyed = with_statement_keys(stmt_lines)
-    return keyed.repartition(*STATEMENT_KEY).dropDuplicates([*STATEMENT_KEY, "row_no"])
+    return by_statement(with_statement_keys(stmt_lines), tasks).dropDuplicates([*STATEMENT_KEY, "row_no"])

@@ -22,6 +22,8 @@ from ledgerflow.plans.staging import (
     HEADER_WIDTHS,
     LINE_WIDTHS,
     STATEMENT_KEY,
+    by_statement,
+    line_tasks,
     staged_headers,
     staged_lines,
     with_statement_keys,
@@ -144,9 +146,13 @@ class BatchChecks:
     def headers(self) -> DataFrame:
         return staged_headers(self.headers_raw)
 
+    @cached_property
+    def line_tasks(self) -> int | None:
+        return line_tasks(self.lines_raw)
+
     @cached_property
     def lines(self) -> DataFrame:
-        return staged_lines(self.lines_raw)
+        return staged_lines(self.lines_raw, self.line_tasks)
 
     @cached_property
     def statement_keys_with_lines(self) -> DataFrame:
@@ -292,7 +298,7 @@ class BatchChecks:
             unreadable.alias("bad"),
         )
         return (
-            judged.repartition(*STATEMENT_KEY)
+            by_statement(judged, self.line_tasks)
             .dropDuplicates([*STATEMENT_KEY, "row_no"])
             .groupBy(*STATEMENT_KEY, "sender", "recipient")
             .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("wide").cast("int")).alias("wide"), F.max(F.col("bad").cast("int")).alias("bad"))

@@ -3,6 +3,8 @@
 import pytest
 
 from ledgerflow import jobs
+from ledgerflow.plans import staging
+from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.sources import files, filings
 from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
@@ -50,8 +52,16 @@ def test_a_stopped_run_goes_on_after_its_last_stage(spark, inputs, tmp_path, mon
 
 
 def test_lines_are_read_and_brought_together_once(inputs):
-    from ledgerflow.plans.validation import BatchChecks
 
     plan = BatchChecks.from_inputs(inputs).line_facts()._jdf.queryExecution().executedPlan().toString()
     initial = plan.split("Initial Plan")[-1]
     assert initial.count("Exchange") == 1 and initial.count("FileScan parquet") == 1
+
+
+def test_tasks_that_sort_lines_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_LINES", 10)
+    batches = range(1, 21)
+    folder = sample.write_tables(spark, [h for b in batches for h in sample.headers(b)], [line for b in batches for line in sample.lines(b)])
+    checks = BatchChecks.from_inputs(Inputs(spark, folder))
+    assert checks.lines.rdd.getNumPartitions() == checks.line_facts().rdd.getNumPartitions() == 15
+    assert checks.lines.count() == 140
