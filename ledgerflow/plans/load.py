@@ -18,10 +18,6 @@ from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
 
-def _newest(df: DataFrame, prefix: str) -> DataFrame:
-    return df.groupBy("period", "entity_id").agg(F.max(F.struct("received_at", "batch_id")).alias(prefix))
-
-
 def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     """Run the load of ``plan`` into ``store`` and return the store's ledger lines.
 
@@ -29,7 +25,6 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     (``plan_for_store`` arranges this). A month already in the store from a
     batch received later than this load's batch for it is kept.
     """
-    spark = store.spark
     store.log_rejections(plan.checks.error_log())
 
     if not store.has_clients():
@@ -39,7 +34,7 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     store.append_clients(plan.new_clients.select("client_id", "client_name", "address", "client_tax_id"))
 
     received = plan.checks.batches.select("batch_id", "received_at")
-    stored = materialize(_newest(store.ledger(), "old"), "stored-months")
+    stored = store.months().select("period", "entity_id", F.struct("received_at", "batch_id").alias("old"))
     # The months this load supplies, one row per month, decided before any line is read.
     incoming = plan.winners.join(received, "batch_id").select(
         F.col("p_key").alias("period"), "entity_id", F.struct("received_at", "batch_id").alias("new")
@@ -52,10 +47,9 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     lines = plan.ledger().join(keep, "batch_id", "left_semi").join(received, "batch_id")
     store.write_months(lines)
 
-    ledger = store.ledger()
     opening = store.balances() if store._exists("balances") else plan.opening_balances
-    store.write_balances(closing_balances(opening, ledger))
-    return spark.read.schema(store.ledger().schema).parquet(store.path("ledger")).select(*LEDGER_COLUMNS)
+    store.write_balances(closing_balances(opening, store.months()))
+    return store.ledger().select(*LEDGER_COLUMNS)
 
 
 def reload_rejected(inputs: Inputs, store: LedgerStore) -> DataFrame:

@@ -2,21 +2,25 @@
 
 Layout under one root folder:
 
-``ledger/``           ledger lines partitioned by ``period`` and ``entity_id``
+``ledger/``           ledger lines, a folder for each load
+``months/``           which load and batch supply a company-month, with its totals; appended to
 ``clients/``          the client register, appended to
 ``balances/``         opening and closing balances, rewritten after each load
 ``error_entries/``    one entry for each rejected batch, appended to
 ``error_log/``        the entries' details, appended to
 
-A load replaces whole company-months with dynamic partition overwrite, so
-months it does not touch keep their files. Every write is idempotent: months
-are rewritten from the same rows, clients and log rows already present are
-not appended again and balances are recomputed from the final ledger. A load
-stopped part way is finished by running it again.
+A load replaces whole company-months: it writes its lines into a folder of
+its own and then lists their months, and a month's last listing counts. So
+the number of files follows the number of lines, not that of months, and a
+load that stopped before its months were listed changes nothing. Every write
+is idempotent: clients and log rows already present are not appended again
+and balances are recomputed from the final months. A load stopped part way is
+finished by running it again.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.normalize import key
-from ledgerflow.session import path_exists, spark_host
+from ledgerflow.session import empty_frame, path_exists, spark_host
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -45,12 +49,15 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("sender_code", T.StringType()),
         T.StructField("recipient_code", T.StringType()),
         T.StructField("received_at", T.TimestampNTZType()),
-        # Partition columns come last; they are read back as text, never as numbers.
         T.StructField("period", T.StringType()),
         T.StructField("entity_id", T.StringType()),
     ]
 )
 
+MONTH_SCHEMA = (
+    "period string, entity_id string, batch_id bigint, received_at timestamp_ntz, lines bigint, amount decimal(38,4), load bigint"
+)
+
 CLIENT_SCHEMA = "client_id bigint, client_name string, address string, client_tax_id string"
 BALANCE_SCHEMA = "entity_id string, opening decimal(19,4), closing decimal(19,4)"
 ERROR_SCHEMA = "error_id bigint, batch_id bigint, rule string, detail string, run_user string"
@@ -80,21 +87,28 @@ class LedgerStore:
         return f"{self.root}/{table}"
 
     def _exists(self, table: str) -> bool:
-        """Whether a write of the table was ever completed; a folder that a stopped write left does not count.
-
-        The ledger's months are moved into place one by one, without a marker for the whole table.
-        """
-        return path_exists(self.spark, self.path(table) if table == "ledger" else f"{self.path(table)}/_SUCCESS")
+        """Whether a write of the table was ever completed; a folder that a stopped write left does not count."""
+        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def _read(self, table: str, schema) -> DataFrame:
         if self._exists(table):
             return self.spark.read.schema(schema).parquet(self.path(table))
-        return self.spark.createDataFrame([], schema)
+        return empty_frame(self.spark, schema)
 
     # ---- readers -------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
-        return self._read("ledger", LEDGER_SCHEMA)
+        if not self._exists("months"):
+            return empty_frame(self.spark, LEDGER_SCHEMA)
+        schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("load", T.LongType())])
+        lines = self.spark.read.schema(schema).parquet(self.path("ledger"))
+        return lines.join(self.months().select("load", "batch_id"), ["load", "batch_id"], "left_semi").select(*LEDGER_SCHEMA.names)
+
+    def months(self) -> DataFrame:
+        """One row per company-month of the ledger: the batch that supplies it, its number of lines and their total."""
+        columns = ["batch_id", "received_at", "lines", "amount"]
+        latest = self._read("months", MONTH_SCHEMA).groupBy("period", "entity_id").agg(F.max(F.struct("load", *columns)).alias("m"))
+        return latest.select("period", "entity_id", *(F.col("m")[c].alias(c) for c in (*columns, "load")))
 
     def clients(self) -> DataFrame:
         return self._read("clients", CLIENT_SCHEMA)
@@ -116,19 +130,17 @@ class LedgerStore:
     def write_months(self, lines: DataFrame) -> None:
         """Replace each company-month present in ``lines``, leaving all others.
 
-        Rows are clustered by month before writing so each month is written
-        by the tasks holding it, and dynamic overwrite replaces only the
-        partitions written.
+        All lines of a month come from one batch. The months are listed from
+        the lines as written, once all of them are.
         """
-        cols = [f.name for f in LEDGER_SCHEMA.fields]
-        (
-            lines.select(*cols)
-            .repartition("period", "entity_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "entity_id")
-            .parquet(self.path("ledger"))
+        last = self._read("months", MONTH_SCHEMA).agg(F.max("load")).first()[0] or 0
+        load = max(time.time_ns() // 1000, last + 1)
+        path = f"{self.path('ledger')}/load={load}"
+        lines.select(*LEDGER_SCHEMA.names).write.parquet(path)
+        written = self.spark.read.schema(LEDGER_SCHEMA).parquet(path).groupBy("period", "entity_id", "batch_id", "received_at").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(38,4)").alias("amount")
         )
+        written.withColumn("load", F.lit(load)).write.mode("append").parquet(self.path("months"))
 
     def append_clients(self, clients: DataFrame) -> None:
         """Append clients whose name and tax ID keys the store does not hold yet."""
@@ -170,5 +182,5 @@ class LedgerStore:
 
 
 def store_exists(spark: SparkSession, root: str) -> bool:
-    return LedgerStore(spark, root)._exists("ledger")
+    return LedgerStore(spark, root)._exists("months")
 
