@@ -30,7 +30,7 @@ from ledgerflow.plans import analytics
 from ledgerflow.plans.ledger import LedgerPlan
 from ledgerflow.plans.load import load_batches, plan_for_store
 from ledgerflow.plans.validation import DEFAULT_AS_OF, BatchChecks
-from ledgerflow.session import materialize
+from ledgerflow.session import empty_frame, materialize
 from ledgerflow.sources.store import LedgerStore
 from ledgerflow.sources.tables import Inputs
 
@@ -91,7 +91,7 @@ class DeliveryStream:
             return (reader.schema(schema) if schema else reader).parquet(self._path(name))
         if schema is None:
             raise FileNotFoundError(self._path(name))
-        return self.spark.createDataFrame([], schema)
+        return empty_frame(self.spark, schema)
 
     def outcomes(self) -> DataFrame:
         return self._read("outcomes", OUTCOME_SCHEMA)
@@ -102,7 +102,7 @@ class DeliveryStream:
     def totals(self) -> DataFrame:
         """The latest version of the month totals."""
         if not self._exists("totals"):
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+            return empty_frame(self.spark, TOTALS_SCHEMA)
         versions = self._total_versions()
         return versions.filter(F.col("version") == self._latest_version()).drop("version")
 
@@ -114,12 +114,14 @@ class DeliveryStream:
         latest = self._total_versions().agg(F.max("version")).first()[0] if self._exists("totals") else None
         return -1 if latest is None else latest
 
-    def _staged(self, kind: str) -> DataFrame | None:
+    def _staged(self, kind: str, months: list[str] | None = None) -> DataFrame | None:
+        """The staged rows of one kind, or only those that arrived in the given months."""
         name = f"staged/{kind}"
         if kind not in self._schemas or not self._exists(name):
             return None
         schema = StructType([*self._schemas[kind].fields, StructField("arrival_month", StringType())])
-        return self.spark.read.schema(schema).parquet(self._path(name)).drop("arrival_month")
+        rows = self.spark.read.schema(schema).parquet(self._path(name))
+        return (rows if months is None else rows.filter(F.col("arrival_month").isin(months))).drop("arrival_month")
 
     # ---- micro-batch logic ----------------------------------------------------------
 
@@ -175,12 +177,14 @@ class DeliveryStream:
             batches = batches.filter(F.col("received_at") < F.lit(horizon))
         done = self._read("judged", "batch_id bigint") if self.alerts else self.outcomes()
         pending = materialize(batches.join(done.select("batch_id"), "batch_id", "left_anti"), "stream-pending")
-        if pending.limit(1).count() == 0:
+        # A batch's rows carry its arrival time, so those of other months need not be read.
+        months = [row[0] for row in pending.select(F.date_format("received_at", "yyyyMM")).distinct().collect()]
+        if not months:
             return
         ids = pending.select("batch_id")
-        headers = self._staged("headers")
+        headers = self._staged("headers", months)
         if headers is None:
-            headers = self.spark.createDataFrame([], self.statics.stmt_headers.schema)
+            headers = empty_frame(self.spark, self.statics.stmt_headers.schema)
         if self.alerts:
             raised = analytics.late_deliveries(
                 pending.select("batch_id", "received_at"), headers.join(ids, "batch_id", "left_semi"),
@@ -191,9 +195,9 @@ class DeliveryStream:
             # Every judged batch is remembered, alert or not, so none is judged twice.
             ids.write.mode("append").parquet(self._path("judged"))
             return
-        lines = self._staged("lines")
+        lines = self._staged("lines", months)
         if lines is None:
-            lines = self.spark.createDataFrame([], self.statics.stmt_lines.schema)
+            lines = empty_frame(self.spark, self.statics.stmt_lines.schema)
         checks = BatchChecks(
             headers_raw=headers.join(ids, "batch_id", "left_semi"),
             lines_raw=lines.join(ids, "batch_id", "left_semi"),
@@ -212,26 +216,17 @@ class DeliveryStream:
             self.store.log_rejections(checks.error_log())
         checks.outcomes().write.mode("append").parquet(self._path("outcomes"))
 
-    def _month_keys(self) -> DataFrame:
-        return self.store.ledger().groupBy("period", "entity_id").agg(F.max("batch_id").alias("batch_id"))
-
     def _update_totals(self) -> None:
-        """Recompute totals of the months that another batch supplies than the totals know, keep the rest.
+        """Take over the totals of the months that another batch supplies than the totals know, keep the rest.
 
         A stop between load and totals leaves such months behind, and the next micro-batch finds them.
         """
-        after = self._month_keys()
-        touched = after.join(self.totals(), ["period", "entity_id", "batch_id"], "left_anti").select("period", "entity_id")
         fresh = (
-            self.store.ledger()
-            .join(touched, ["period", "entity_id"], "left_semi")
-            .groupBy("entity_id", "period")
-            .agg(
-                F.max("batch_id").alias("batch_id"),
-                F.count(F.lit(1)).alias("lines"),
-                F.sum("amount").cast("decimal(38,4)").alias("debits"),
-            )
+            self.store.months()
+            .join(self.totals(), ["period", "entity_id", "batch_id"], "left_anti")
+            .select("entity_id", "period", "batch_id", "lines", F.col("amount").alias("debits"))
         )
+        touched = fresh.select("period", "entity_id")
         kept = self.totals().join(touched, ["period", "entity_id"], "left_anti")
         version = self._latest_version() + 1
         kept.unionByName(fresh).withColumn("version", F.lit(version)).write.mode("append").partitionBy(
