@@ -198,7 +198,7 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, sets: Sets, percent: in
     """
     places = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
         "doc_id", F.xxhash64("band", "value").alias("bucket")
-    )
+    ).repartition("bucket")  # one shuffle for both uses: hardly any bucket could be summed up before it
     shared = (
         places.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"), F.expr("bit_xor(xxhash64(doc_id))").alias("who"))
