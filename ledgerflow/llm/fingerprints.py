@@ -136,6 +136,7 @@ def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -
     first = F.coalesce(*(F.when(n <= 1, F.lit(table)) for table, n in enumerate(in_block)))
     text = lambda side: F.lower(F.concat(*(F.lpad(F.hex(f"{side}.{half}"), 16, "0") for half in ("high", "low"))))
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.table") == F.col("b.table"))
-    return a.join(b, met & (differ <= radius) & (F.col("a.table") == first)).select(
+    # A merge join at every size: Spark judges a side by its fingerprints, not by the many keys of each, and would broadcast it.
+    return a.join(b.hint("merge"), met & (differ <= radius) & (F.col("a.table") == first)).select(
         text("a").alias("query"), text("b").alias("found"), differ.alias("distance")
     )

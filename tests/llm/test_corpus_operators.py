@@ -129,6 +129,13 @@ def test_radius_search_finds_all_pairs(spark, radius):
     assert got == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in numbers for b in numbers if (a ^ b).bit_count() <= radius}
 
 
+def test_fingerprint_search_sends_no_table_of_keys_to_every_task(spark, capsys):
+    marks = spark.range(50).select(F.md5(F.col("id").cast("string")).alias("fingerprint"))
+    fingerprints.within_radius(marks, marks).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_copies_with_a_few_words_changed_are_within_the_radius():
     rng = random.Random(13)
     texts = [" ".join(words(rng, 1) for _ in range(300)) for _ in range(60)]
