@@ -1,14 +1,19 @@
 """The ledger load: validate, log, add clients, replace months, rewrite balances.
 
 ``load_batches`` writes a load into a ``LedgerStore`` in an order that makes
-a restart safe: the error log first (it must survive a failed load), then the
-clients (so every written month finds its clients), then the months, then the
-balances computed from the final ledger. Each step skips or rewrites what an
-earlier, stopped run of the same deliveries already wrote.
+a restart safe: the error log and the clients first (so every month finds its
+clients), then the months, then the balances computed from the final ledger.
+The log is written while clients and lines are, as neither needs the other;
+lines count only once their months are listed, after the log is complete. Each
+step skips or rewrites what an earlier, stopped run of the same deliveries
+already wrote.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +30,20 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
     (``plan_for_store`` arranges this). A month already in the store from a
     batch received later than this load's batch for it is kept.
     """
-    store.log_rejections(plan.checks.error_log())
+    plan.checks.outcome_table  # both threads read it; it is written here, once
+    with ThreadPoolExecutor(1) as beside:
+        logged = beside.submit(inheritable_thread_target(store.spark)(lambda: store.log_rejections(plan.checks.error_log())))
+        load = _write_lines(plan, store)
+        logged.result()
+    store.list_months(load)
+
+    opening = store.balances() if store._exists("balances") else plan.opening_balances
+    store.write_balances(closing_balances(opening, store.months()))
+    return store.ledger().select(*LEDGER_COLUMNS)
 
+
+def _write_lines(plan: LedgerPlan, store: LedgerStore) -> int:
+    """Add the load's clients and write the lines of the months that it supplies; gives the number to list them by."""
     if not store.has_clients():
         plan.client_register.select("client_id", "client_name", "address", "client_tax_id").write.mode(
             "overwrite"  # what a stopped first write left
@@ -45,11 +62,7 @@ def load_batches(plan: LedgerPlan, store: LedgerStore) -> DataFrame:
         .select(F.col("new.batch_id").alias("batch_id"))
     )
     lines = plan.ledger().join(keep, "batch_id", "left_semi").join(received, "batch_id")
-    store.write_months(lines)
-
-    opening = store.balances() if store._exists("balances") else plan.opening_balances
-    store.write_balances(closing_balances(opening, store.months()))
-    return store.ledger().select(*LEDGER_COLUMNS)
+    return store.write_lines(lines)
 
 
 def reload_rejected(inputs: Inputs, store: LedgerStore) -> DataFrame:

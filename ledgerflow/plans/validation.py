@@ -10,6 +10,7 @@ row for it. Every join and grouping between staged rows includes
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -28,7 +29,7 @@ from ledgerflow.plans.staging import (
     staged_lines,
     with_statement_keys,
 )
-from ledgerflow.session import materialize
+from ledgerflow.session import empty_frame, materialize
 from ledgerflow.sources.tables import Inputs
 
 # Rules in the order a batch is judged; the first failing one is logged.
@@ -53,6 +54,8 @@ ENCODING_RULE = "encoding"
 # Detail logged for a batch whose header file has no rows.
 EMPTY_HEADER_DETAIL = "0 wierszy w tmp_wb_na"
 
+DETAIL_SCHEMA = "batch_id bigint, rule string, rule_order int, detail string"
+
 DEFAULT_AS_OF = _dt.date(2027, 1, 10)
 
 
@@ -254,31 +257,32 @@ class BatchChecks:
 
     # ---- batch outcome -----------------------------------------------------
 
-    def rule_details(self) -> DataFrame:
-        """``(batch_id, rule, rule_order, detail)`` for every failing rule."""
+    def rule_details(self, rules: Collection[str] = RULES) -> DataFrame:
+        """``(batch_id, rule, rule_order, detail)`` for every failing rule among ``rules``."""
         parts = {
-            "width": _cell_detail(self.wide_values()),
-            "not_empty": self.not_empty(),
-            "single_entity": self.single_entity(),
-            "single_period": self.single_period(),
-            "known_entity": self.known_entity(),
-            "closed_period": self.closed_period(),
-            "unique_statements": self.unique_statements(),
-            "headers_have_lines": self.headers_have_lines(),
-            "sender_accounts": self.sender_accounts(),
-            "recipient_accounts": self.recipient_accounts(),
-            "unparsable": _cell_detail(self.unreadable_values()),
-            "client_address": self.client_address(),
+            "width": lambda: _cell_detail(self.wide_values()),
+            "not_empty": self.not_empty,
+            "single_entity": self.single_entity,
+            "single_period": self.single_period,
+            "known_entity": self.known_entity,
+            "closed_period": self.closed_period,
+            "unique_statements": self.unique_statements,
+            "headers_have_lines": self.headers_have_lines,
+            "sender_accounts": self.sender_accounts,
+            "recipient_accounts": self.recipient_accounts,
+            "unparsable": lambda: _cell_detail(self.unreadable_values()),
+            "client_address": self.client_address,
         }
         frames = [
-            df.select("batch_id", F.lit(rule).alias("rule"), F.lit(order + 1).alias("rule_order"), "detail")
-            for order, (rule, df) in enumerate(parts.items())
+            details().select("batch_id", F.lit(rule).alias("rule"), F.lit(order + 1).alias("rule_order"), "detail")
+            for order, (rule, details) in enumerate(parts.items())
+            if rule in rules
         ]
         if self.rejections is not None:
             frames.insert(
                 0, self.rejections.select("batch_id", "rule", F.lit(0).alias("rule_order"), "detail")
             )
-        return reduce(DataFrame.unionByName, frames)
+        return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.batches.sparkSession, DETAIL_SCHEMA)
 
     def line_facts(self) -> DataFrame:
         """All that the rules ask of lines, for each statement and pair of account codes.
@@ -438,9 +442,11 @@ class BatchChecks:
         The batch ID doubles as the error ID: it is equal within a batch,
         distinct between batches and the same when a load is repeated, so an
         append that skips already-logged batches never logs a batch twice.
-        Details are looked for among the rows of rejected batches only.
+        Details are looked for among the rows of rejected batches only, and
+        under the rules that rejected one.
         """
         failed = self.first_failures.select("batch_id")
+        rules = {row[0] for row in self.first_failures.select("rule").distinct().collect()}
         rejected = replace(
             self,
             headers_raw=materialize(self.headers_raw.join(failed, "batch_id", "left_semi"), "rejected-headers"),
@@ -448,7 +454,7 @@ class BatchChecks:
             batches=self.batches.join(failed, "batch_id", "left_semi"),
         )
         return (
-            rejected.rule_details().join(self.first_failures.select("batch_id", "rule"), ["batch_id", "rule"], "left_semi")
+            rejected.rule_details(rules).join(self.first_failures.select("batch_id", "rule"), ["batch_id", "rule"], "left_semi")
             .join(self.batches.select("batch_id", F.col("loaded_by").alias("run_user")), "batch_id")
             .select(
                 F.col("batch_id").cast("long").alias("error_id"),

@@ -75,7 +75,8 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     spark = df.sparkSession
     path = scratch_path(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    if before != "true":
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         writer = df.write
         if partition_by:
@@ -84,7 +85,7 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     finally:
         if before is None:
             spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
+        elif before != "true":  # or another thread set it, and unsets it
             spark.conf.set(SHUFFLE_CLEANUP, before)
     # An explicit schema keeps partition values such as '0001' as text.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

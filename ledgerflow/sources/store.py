@@ -133,10 +133,18 @@ class LedgerStore:
         All lines of a month come from one batch. The months are listed from
         the lines as written, once all of them are.
         """
+        self.list_months(self.write_lines(lines))
+
+    def write_lines(self, lines: DataFrame) -> int:
+        """Write a load's lines, which the ledger holds only once ``list_months`` is given the number returned."""
         last = self._read("months", MONTH_SCHEMA).agg(F.max("load")).first()[0] or 0
         load = max(time.time_ns() // 1000, last + 1)
+        lines.select(*LEDGER_SCHEMA.names).write.parquet(f"{self.path('ledger')}/load={load}")
+        return load
+
+    def list_months(self, load: int) -> None:
+        """Let the lines of a load supply their company-months."""
         path = f"{self.path('ledger')}/load={load}"
-        lines.select(*LEDGER_SCHEMA.names).write.parquet(path)
         written = self.spark.read.schema(LEDGER_SCHEMA).parquet(path).groupBy("period", "entity_id", "batch_id", "received_at").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(38,4)").alias("amount")
         )
