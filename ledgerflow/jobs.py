@@ -219,7 +219,8 @@ def period_balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger_keys(_plan(spark, folder).ledger()).select("batch_id", "row_no", "statement_id", "line_id")
+    lines = _plan(spark, folder).ledger().select("batch_id", "row_no", "entity_id", "period", "statement_no")
+    return ledger_keys(lines).select("batch_id", "row_no", "statement_id", "line_id")
 
 
 def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:

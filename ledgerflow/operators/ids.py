@@ -6,7 +6,8 @@ partitioned sort puts rows in key order across partitions, each row gets its
 position inside its partition, and the partition sizes (one small row per
 partition) give each partition's offset. The positioned rows are written
 once to the shared checkpoint folder so that both uses of the numbering read
-the same positions, even when tasks are retried on other executors.
+the same positions, even when tasks are retried on other executors. So are the
+rows before the sort, which reads them twice and takes more tasks for more rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.staging import line_tasks
 from ledgerflow.session import materialize
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
@@ -35,8 +37,10 @@ def sequential_ids(
     arbitrary. ``start`` may be a literal or a column of a one-row
     DataFrame-free expression such as ``F.lit(n)``.
     """
+    rows = materialize(df, "id-rows")
+    tasks = line_tasks(rows)
     positioned = materialize(
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_seq_mid", F.monotonically_increasing_id()),
+        rows.repartitionByRange(*([tasks] if tasks else []), *order).sortWithinPartitions(*order).withColumn("_seq_mid", F.monotonically_increasing_id()),
         "ids",
     )
     part = F.shiftright(F.col("_seq_mid"), _POSITION_BITS)

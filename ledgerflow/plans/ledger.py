@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import MONEY, amount, client_address, date, key
 from ledgerflow.operators.ids import sequential_ids
-from ledgerflow.plans.staging import STATEMENT_KEY, staged_lines
+from ledgerflow.plans.staging import STATEMENT_KEY, in_tasks, line_tasks, staged_lines
 from ledgerflow.plans.validation import BatchChecks
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import Inputs
 
 # Columns of a ledger line, in the order the ledger returns them.
@@ -427,5 +428,7 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     and lines in ``(statement_id, row_no, batch_id)`` order, independent of
     partitioning.
     """
-    with_statement = ledger.join(statement_keys(ledger), ["entity_id", "period", "statement_no"])
+    statement = ["entity_id", "period", "statement_no"]
+    ledger = materialize(ledger, "ledger-lines")
+    with_statement = in_tasks(ledger, line_tasks(ledger), *statement).join(statement_keys(ledger), statement)
     return sequential_ids(with_statement, ["statement_id", "row_no", "batch_id"], "line_id")

@@ -67,6 +67,11 @@ def by_statement(lines: DataFrame, tasks: int | None) -> DataFrame:
     return lines.repartition(*([tasks] if tasks else []), *STATEMENT_KEY)
 
 
+def in_tasks(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
+    """Rows dealt by ``columns`` to as many tasks as ``line_tasks`` says, or left as they are."""
+    return rows.repartition(tasks, *columns) if tasks else rows
+
+
 def with_statement_keys(df: DataFrame) -> DataFrame:
     """Adds the matching keys of a row's company, month and statement number."""
     return df.withColumns(
