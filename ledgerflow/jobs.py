@@ -39,7 +39,7 @@ from ledgerflow.plans.ledger import (
     seed_balances as _seed_balances,
 )
 from ledgerflow.plans.reports import ReportPlan
-from ledgerflow.plans.staging import HEADER_DATES, staged_headers
+from ledgerflow.plans.staging import HEADER_DATES, in_tasks, staged_headers
 from ledgerflow.plans.validation import BatchChecks
 from ledgerflow.plans.load import load_batches, plan_for_store
 from ledgerflow.session import materialize, path_exists, scratch_path
@@ -226,9 +226,10 @@ def assign_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["entity_id", "period", "statement_no", "op_date", "amount", "currency", "description",
             "sender_code", "recipient_code"]
-    return (
-        _plan(spark, folder).ledger().groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter("copies >= 2")
-    )
+    plan = _plan(spark, folder)
+    # Copies share a statement, so they meet in one task without another shuffle.
+    lines = in_tasks(plan.ledger(), plan.checks.line_tasks, "entity_id", "period", "statement_no")
+    return lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter("copies >= 2")
 
 
 # ---- dictionaries -------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Steps over ledger lines take more tasks for more lines, and give the same rows."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -24,6 +25,10 @@ def folder(spark):
     return sample.write_tables(spark, [h for month in months for h in sample.headers(*month)], [*lines, again])
 
 
+def _tasks(df) -> int:
+    return df.rdd.getNumPartitions()
+
+
 def test_numbering_sorts_in_tasks_of_bounded_size(spark, small_tasks):
     numbered = sequential_ids(spark.range(200), ["id"], "n")
     assert numbered.filter("n != id + 1").count() == 0
@@ -35,3 +40,9 @@ def test_lines_are_numbered_within_their_statements(spark, folder, small_tasks):
     assert [r.line_id for r in rows] == list(range(1, 86))
     assert [r.statement_id for r in rows] == sorted(r.statement_id for r in rows)
     assert len({r.statement_id for r in rows}) == 48
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, folder, small_tasks):
+    found = jobs.duplicate_statement_lines(spark, folder)
+    assert _tasks(found) == 9
+    assert [(r.period, r.statement_no, r.amount, r.copies) for r in found.collect()] == [("202201", "A1", Decimal("212.4000"), 2)]
