@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.normalize import key, period_first_day, period_is_valid
 from ledgerflow.operators.components import connected_components, with_component_sizes
 from ledgerflow.plans.ledger import account_lookup
+from ledgerflow.plans.staging import in_tasks, line_tasks
 from ledgerflow.session import materialize
 
 WIDE_MONEY = "decimal(38,4)"
@@ -252,14 +253,17 @@ def flag_unusual_payments(ledger: DataFrame, threshold: float = 3.0) -> DataFram
     (quantile sketches), how rarely the company pays this recipient, and
     whether the amount is far above what this recipient usually receives from
     the company. Lines scoring at least ``threshold`` are flagged.
+
+    The lines are written once, then dealt out once, to more tasks where there
+    are more lines. Figures with one row per company are sent to all tasks.
     """
-    amt = F.col("amount").cast("double")
-    base = ledger.withColumn("_amt", amt)
+    lines = ledger.select("batch_id", "row_no", "entity_id", "period", "recipient_code", "amount")
+    base = materialize(lines, "scored-lines").withColumn("_amt", F.col("amount").cast("double"))
     med = base.groupBy("entity_id").agg(
         F.percentile_approx("_amt", 0.5, 10000).alias("med"), F.count(F.lit(1)).alias("entity_lines")
     )
     dev = (
-        base.join(med, "entity_id")
+        base.join(F.broadcast(med), "entity_id")
         .withColumn("_dev", F.abs(F.col("_amt") - F.col("med")))
         .groupBy("entity_id")
         .agg(F.percentile_approx("_dev", 0.5, 10000).alias("mad"))
@@ -268,9 +272,10 @@ def flag_unusual_payments(ledger: DataFrame, threshold: float = 3.0) -> DataFram
         F.count(F.lit(1)).alias("pair_lines"), F.avg("_amt").alias("pair_mean")
     )
     scored = (
-        base.join(med, "entity_id")
-        .join(dev, "entity_id")
+        in_tasks(base, line_tasks(base), "entity_id", "recipient_code")
         .join(pair, ["entity_id", "recipient_code"])
+        .join(F.broadcast(med), "entity_id")
+        .join(F.broadcast(dev), "entity_id")
         .withColumns(
             {
                 "amount_z": F.abs(F.col("_amt") - F.col("med")) / F.greatest(F.col("mad") * 1.4826, F.lit(0.01)),

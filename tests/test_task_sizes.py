@@ -7,7 +7,7 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.operators.ids import sequential_ids
-from ledgerflow.plans import staging
+from ledgerflow.plans import analytics, staging
 from tests import sample
 
 
@@ -46,3 +46,11 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, folder, small_tasks)
     found = jobs.duplicate_statement_lines(spark, folder)
     assert _tasks(found) == 9
     assert [(r.period, r.statement_no, r.amount, r.copies) for r in found.collect()] == [("202201", "A1", Decimal("212.4000"), 2)]
+
+
+def test_payments_are_scored_in_tasks_of_bounded_size(spark, small_tasks):
+    lines = [(1, n, "MK07", "202305", f"R{n % 40}", Decimal(100 + n % 7)) for n in range(199)] + [(1, 199, "MK07", "202305", "R99", Decimal(90000))]
+    ledger = spark.createDataFrame(lines, "batch_id long, row_no int, entity_id string, period string, recipient_code string, amount decimal(19,4)")
+    scored = analytics.flag_unusual_payments(ledger)
+    assert _tasks(scored) == 21
+    assert scored.count() == 200 and [r.row_no for r in scored.filter("flagged").collect()] == [199]
